@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space removed from both ends of a name: ASCII spaces and controls,
-# Unicode space separators (no-break space and the like), U+001C to U+001F and U+0085.
-_WS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
-_OUTER_WS = rf"^{_WS}+|{_WS}+$"
+# White space removed from both ends of a name: tab, line feed, vertical tab, form
+# feed, carriage return, U+001C to U+001F, space, U+0085, no-break space, U+1680,
+# U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A reporting month must be written exactly as yyyy-MM-dd.
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def strip_outer_ws(c: Column) -> Column:
-    return F.regexp_replace(c, _OUTER_WS, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def normalised_key(c: Column) -> Column:

@@ -26,10 +26,15 @@ from __future__ import annotations
 
 from typing import Optional
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prodassure.operators.sizing import fits_broadcast
+from prodassure.operators.sizing import MAX_BROADCAST_BYTES, estimated_row_bytes, fits_broadcast
 from prodassure.params import (
     DECLINE_LOWER_BOUND,
     DECLINE_UPPER_BOUND,
@@ -259,7 +264,7 @@ def _decline_estimate(state: DataFrame) -> DataFrame:
     return state.select("uid", d.alias("di"))
 
 
-def fit_exponential(
+def fit_exponential_distributed(
     points: DataFrame,
     units: Optional[DataFrame] = None,
     min_points: int = MIN_FIT_POINTS,
@@ -267,7 +272,7 @@ def fit_exponential(
     with_covariance: bool = True,
     folder: Optional[str] = None,
 ) -> DataFrame:
-    """Least-squares exponential decline per unit, all units in parallel.
+    """Least-squares exponential decline per unit, every round a distributed aggregation.
 
     ``points``: (unit_key, t, q) with q > 0. ``units``: every unit to report
     (a DataFrame with ``unit_key``); defaults to the units of ``points``.
@@ -355,6 +360,167 @@ def fit_exponential(
     )
 
 
+# The grouped-map fit below runs in Python workers, which need not have this
+# package installed: its functions travel with the task by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Units with at most this many fit points are fitted inside one task (NumPy);
+# larger units take the distributed rounds above.
+LOCAL_FIT_MAX_POINTS = 1_000_000
+
+_MODEL_SCHEMA = (
+    "unit_key string, n_obs long, qi double, di double, sse double, fit_status string, "
+    "var_qi double, cov_qi_di double, var_di double"
+)
+
+
+def _g(s: np.ndarray, q: np.ndarray, d: float) -> tuple[float, float]:
+    """g(d) and its derivative on one unit's points (see the module docstring)."""
+    e = np.exp(-d * s)
+    se = s * e
+    a, b, c, dd = (q * e).sum(), (se * e).sum(), (q * se).sum(), (e * e).sum()
+    bb, cc = (s * se * e).sum(), (s * q * se).sum()
+    return float(a * b - c * dd), float(c * b - 2.0 * a * bb + cc * dd)
+
+
+def _descend(s: np.ndarray, q: np.ndarray, d0: float) -> float:
+    """Decline reached by walking downhill from d0: doubling steps, then safeguarded Newton on g."""
+    g0, gp0 = _g(s, q, d0)
+    if g0 == 0:
+        return d0
+    step = d0 * FIRST_STEP_FRACTION
+    up = g0 > 0
+    prev = (d0, g0, gp0)
+    for k in range(UP_STEPS if up else DOWN_STEPS):
+        d = min(d0 + step * 2.0**k, DECLINE_UPPER_BOUND) if up else max(d0 - step * 2.0**k, DECLINE_LOWER_BOUND)
+        g, gp = _g(s, q, d)
+        if (up and g <= 0) or (not up and g >= 0):
+            lo, hi = (prev, (d, g, gp)) if up else ((d, g, gp), prev)
+            break
+        prev = (d, g, gp)
+    else:
+        return DECLINE_UPPER_BOUND if up else DECLINE_LOWER_BOUND
+    # g(lo) and g(hi) have opposite signs (or one is 0). Newton from the end with
+    # the smaller |g|, bisection when the step leaves the bracket.
+    for _ in range(200):
+        (dl, gl, gpl), (dh, gh, gph) = lo, hi
+        if gl == 0:
+            return dl
+        if gh == 0:
+            return dh
+        if dh - dl <= CONVERGED_WIDTH * dh:
+            break
+        d_near, g_near, gp_near = lo if abs(gl) <= abs(gh) else hi
+        x = d_near - g_near / gp_near if gp_near != 0 else None
+        if x is None or not (dl < x < dh):
+            x = dl + (dh - dl) / 2.0
+            if not (dl < x < dh):
+                break
+        gx, gpx = _g(s, q, x)
+        if (gx > 0) == (gl > 0) and gx != 0:
+            lo = (x, gx, gpx)
+        else:
+            hi = (x, gx, gpx)
+        if abs(x - d_near) <= 1e-15 * x:
+            break
+    (dl, gl, _), (dh, gh, _) = lo, hi
+    if gl == gh:
+        return (dl + dh) / 2.0
+    return min(max(dl + (dh - dl) * (gl / (gl - gh)), dl), dh)
+
+
+def _fit_unit(pdf: pd.DataFrame, min_points: int) -> pd.DataFrame:
+    key = pdf["unit_key"].iloc[0]
+    t = pdf["t"].to_numpy(dtype=float)
+    q = pdf["q"].to_numpy(dtype=float)
+    n = len(t)
+    row = {"unit_key": key, "n_obs": n, "qi": None, "di": None, "sse": None,
+           "fit_status": "insufficient_data", "var_qi": None, "cov_qi_di": None, "var_di": None}
+    if n >= min_points:
+        y = np.log(q + LOG_EPSILON)
+        tc = t - t.mean()
+        slope = float((tc * (y - y.mean())).sum() / (tc * tc).sum())
+        d0 = min(max(-slope, WARM_START_DECLINE_FLOOR), DECLINE_UPPER_BOUND)
+        t_min = float(t.min())
+        s = t - t_min
+        di = _descend(s, q, d0)
+        e_s = np.exp(-di * s)
+        qs = float((q * e_s).sum() / (e_s * e_s).sum())
+        sse = float(((q - qs * e_s) ** 2).sum())
+        qi = qs * float(np.exp(di * t_min))
+        e = np.exp(-di * t)
+        a = float((e * e).sum())
+        b = -qi * float((t * e * e).sum())
+        c = qi * qi * float((t * t * e * e).sum())
+        det = a * c - b * b
+        row.update(qi=qi, di=di, sse=sse, fit_status="at_bound" if di >= DECLINE_UPPER_BOUND else "ok")
+        if det != 0:
+            k = sse / (n - 2) / det
+            row.update(var_qi=k * c, cov_qi_di=-k * b, var_di=k * a)
+    return pd.DataFrame([row])
+
+
+def fit_exponential(
+    points: DataFrame,
+    units: Optional[DataFrame] = None,
+    min_points: int = MIN_FIT_POINTS,
+    with_covariance: bool = True,
+    folder: Optional[str] = None,
+    local_max_points: int = LOCAL_FIT_MAX_POINTS,
+) -> DataFrame:
+    """Least-squares exponential decline per unit, all units in parallel.
+
+    ``points``: (unit_key, t, q) with q > 0. Returns one row per unit of
+    ``units`` (default: the units of ``points``) with ``unit_key, n_obs, qi,
+    di, sse, fit_status`` and, with ``with_covariance``, ``var_qi, cov_qi_di,
+    var_di``. Units with fewer than ``min_points`` points get
+    ``fit_status='insufficient_data'`` and nulls; ``'at_bound'`` marks di = 1.
+
+    Units are routed by size: a unit with at most ``local_max_points`` points
+    is fitted whole inside one task (grouped map over Arrow batches), which
+    needs one pass; a larger unit would not fit one task, so such units are
+    fitted by ``fit_exponential_distributed``, whose rounds spread every
+    unit's points over all tasks. The result is lazy: write it where it is
+    reused.
+    """
+    spark = points.sparkSession
+    folder = folder or new_run_folder(spark, "decline-fit")
+    counts = write_and_read(points.groupBy("unit_key").agg(F.count(F.lit(1)).alias("_n")), f"{folder}/counts")
+    stats = counts.agg(F.count(F.lit(1)).alias("units"), F.max("_n").alias("largest")).first()
+    small = (stats["units"] or 0) * estimated_row_bytes(counts) <= MAX_BROADCAST_BYTES
+    has_large = (stats["largest"] or 0) > local_max_points
+    routed = points.join(F.broadcast(counts) if small else counts, "unit_key")
+
+    # An explicit partition count: adaptive execution would otherwise coalesce this
+    # small shuffle into a single Python worker.
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    local_points = (
+        routed.where(F.col("_n") <= F.lit(local_max_points))
+        .select("unit_key", "t", "q")
+        .repartition(n_tasks, "unit_key")
+    )
+    fit = local_points.groupBy("unit_key").applyInPandas(
+        lambda pdf: _fit_unit(pdf, min_points), schema=_MODEL_SCHEMA
+    )
+    if has_large:
+        big = routed.where(F.col("_n") > F.lit(local_max_points)).select("unit_key", "t", "q")
+        large = counts.where(F.col("_n") > F.lit(local_max_points)).select("unit_key")
+        fit = fit.unionByName(
+            fit_exponential_distributed(big, large, min_points=min_points, folder=f"{folder}/distributed")
+        )
+    if units is None:
+        units = counts
+    return units.select("unit_key").join(fit, "unit_key", "left").select(
+        "unit_key",
+        F.coalesce(F.col("n_obs"), F.lit(0)).cast("long").alias("n_obs"),
+        "qi",
+        "di",
+        "sse",
+        F.coalesce(F.col("fit_status"), F.lit("insufficient_data")).alias("fit_status"),
+        *(["var_qi", "cov_qi_di", "var_di"] if with_covariance else []),
+    )
+
+
 def fitted(model: DataFrame) -> DataFrame:
     """Units whose nonlinear fit succeeded (status 'ok' or 'at_bound')."""
     return model.where(F.col("fit_status").isin("ok", "at_bound"))

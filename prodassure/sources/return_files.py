@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prodassure.functions.columns import strip_outer_ws
+
 # Columns a file must have, and the optional one that is bound when present.
 REQUIRED_COLUMNS = ("reporting_unit_name", "production_month", "oil_production", "gas_production")
 OPTIONAL_COLUMNS = ("reporting_unit_type",)
@@ -48,7 +50,7 @@ def _unquote_all(arr: Column) -> Column:
 def normalise_header(name: Column) -> Column:
     """'_' between a lower-case and an upper-case letter, lower-cased, outer white space removed."""
     snake = F.lower(F.regexp_replace(name, "([a-z])([A-Z])", "$1_$2"))
-    return F.regexp_replace(snake, r"^[\s\p{Z}\x{1C}-\x{1F}\x{85}]+|[\s\p{Z}\x{1C}-\x{1F}\x{85}]+$", "")
+    return strip_outer_ws(snake)
 
 
 def _lines(content: Column) -> Column:

@@ -35,6 +35,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition an input read by fewer tasks than the session's cores.
+
+    A table stored as one Parquet row group is scanned by one task, and the
+    cleaning expressions after the scan would run there too. Hashing on a
+    row id (rather than round-robin, which sorts first) spreads the rows.
+    Large inputs made of many files or row groups already have enough
+    partitions and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw monthly production returns, one row per return received."""
-    return read_table(spark, data_dir, PRODUCTION_RETURNS).select(*RAW_RETURN_COLUMNS)
+    return spread(read_table(spark, data_dir, PRODUCTION_RETURNS).select(*RAW_RETURN_COLUMNS), "objectid")
