@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prodassure.functions.columns import (
+    WHITESPACE,
     days_in_month,
     nan_to_null,
     normalised_key,
@@ -149,3 +150,78 @@ def accepted_returns(raw: DataFrame) -> DataFrame:
     """The raw returns that pass every check, unchanged."""
     failing = quarantine_reasons(raw).select("objectid").distinct()
     return raw.join(failing, "objectid", "left_anti")
+
+
+# --- DuckDB reference SQL ----------------------------------------------------------
+# Each statement reads the input tables as views named after them.
+
+_SQL_WHITESPACE = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
+
+
+def sql_unit_key(column: str) -> str:
+    """DuckDB expression of the unit key of a name column ('' for null)."""
+    return f"coalesce(upper(trim({column}, {_SQL_WHITESPACE})), '')"
+
+
+def sql_normalised_key(column: str) -> str:
+    return f"upper(trim({column}, {_SQL_WHITESPACE}))"
+
+
+SQL_REPORT_MONTH = (
+    "CASE WHEN regexp_full_match(production_month, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN CAST(date_trunc('month', try_strptime(production_month, '%Y-%m-%d')) AS DATE) END"
+)
+
+# Cleaned returns: one row per raw return.
+CLEAN_PRODUCTION_SQL = f"""
+WITH parsed AS (
+  SELECT objectid, reporting_unit_name, production_month,
+         CASE WHEN isnan(oil_production) THEN NULL ELSE oil_production END AS oil_production,
+         CASE WHEN isnan(gas_production) THEN NULL ELSE gas_production END AS gas_production,
+         reporting_unit_type, submitted_at,
+         {sql_unit_key('reporting_unit_name')} AS unit_key,
+         {SQL_REPORT_MONTH} AS report_month,
+         oil_production IS NULL OR isnan(oil_production) AS oil_raw_null,
+         gas_production IS NULL OR isnan(gas_production) AS gas_raw_null
+  FROM production_returns
+)
+SELECT objectid, reporting_unit_name, production_month, oil_production, gas_production,
+       reporting_unit_type, submitted_at, unit_key, report_month,
+       CAST(day(last_day(report_month)) AS BIGINT) AS days_in_month,
+       coalesce(oil_production, 0) <= 0 AND coalesce(gas_production, 0) <= 0 AS is_shut_in,
+       oil_raw_null, gas_raw_null,
+       coalesce(oil_production, 0) * 7.33e0 AS oil_boe,
+       (coalesce(gas_production, 0) * day(last_day(report_month))) * 175.8e0 AS gas_boe,
+       coalesce(oil_production, 0) * 7.33e0
+         + (coalesce(gas_production, 0) * day(last_day(report_month))) * 175.8e0 AS total_boe
+FROM parsed
+"""
+
+PARSE_REPORT_MONTH_SQL = f"""
+SELECT objectid, production_month, {SQL_REPORT_MONTH} AS report_month,
+       CAST(day(last_day({SQL_REPORT_MONTH})) AS BIGINT) AS days_in_month
+FROM production_returns
+"""
+
+UNIT_FILTER_SQL = f"""
+SELECT * FROM ({CLEAN_PRODUCTION_SQL}) c
+WHERE c.unit_key = upper(trim('  Minor Fields Aggregate ', {_SQL_WHITESPACE}))
+"""
+
+QUARANTINE_INVALID_RETURNS_SQL = f"""
+WITH copies AS (SELECT objectid, count(*) AS n FROM production_returns GROUP BY objectid),
+checked AS (
+  SELECT r.*, concat_ws(',',
+    CASE WHEN {sql_unit_key('r.reporting_unit_name')} = '' THEN 'missing_name' END,
+    CASE WHEN ({SQL_REPORT_MONTH}) IS NULL THEN 'bad_date' END,
+    CASE WHEN isnan(r.oil_production) OR isnan(r.gas_production) THEN 'nan_reading' END,
+    CASE WHEN r.oil_production < 0 OR r.gas_production < 0 THEN 'negative_volume' END,
+    CASE WHEN (r.oil_production IS NULL OR isnan(r.oil_production))
+          AND (r.gas_production IS NULL OR isnan(r.gas_production)) THEN 'no_readings' END,
+    CASE WHEN c.n > 1 THEN 'repeated_delivery' END) AS reasons
+  FROM production_returns r JOIN copies c USING (objectid)
+)
+SELECT objectid, reporting_unit_name, production_month, oil_production, gas_production,
+       reporting_unit_type, submitted_at, reasons
+FROM checked WHERE reasons <> ''
+"""

@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prodassure.operators.sizing import MAX_BROADCAST_BYTES, estimated_row_bytes, fits_broadcast
+from prodassure.operators.timeaxis import INDEXED_RETURNS_SQL
 from prodassure.params import (
     DECLINE_LOWER_BOUND,
     DECLINE_UPPER_BOUND,
@@ -599,3 +600,31 @@ def forecast_band(forecast: DataFrame, model: DataFrame, z: float = 1.96) -> Dat
         (F.col("forecast_boe") - F.lit(z) * se).alias("lower_boe"),
         (F.col("forecast_boe") + F.lit(z) * se).alias("upper_boe"),
     )
+
+
+# --- DuckDB reference SQL ----------------------------------------------------------
+_POINTS = f"""WITH ix AS ({INDEXED_RETURNS_SQL}),
+points AS (SELECT unit_key, CAST(t_month AS DOUBLE) AS t, total_boe AS q FROM ix WHERE total_boe > 0)"""
+
+FIT_SAMPLE_SIZES_SQL = f"""{_POINTS}
+SELECT u.unit_key, coalesce(p.n, 0) AS n_obs, p.first_t, p.last_t, coalesce(p.n, 0) >= 3 AS sufficient
+FROM (SELECT DISTINCT unit_key FROM ix) u
+LEFT JOIN (SELECT unit_key, count(*) AS n, CAST(min(t) AS BIGINT) AS first_t, CAST(max(t) AS BIGINT) AS last_t
+           FROM points GROUP BY unit_key) p USING (unit_key)
+"""
+
+DECLINE_INITIAL_ESTIMATE_SQL = f"""{_POINTS}
+SELECT unit_key, count(*) AS n_obs, max(q) AS qi_0, regr_slope(ln(q + 1e-10), t) AS slope,
+       greatest(-regr_slope(ln(q + 1e-10), t), 0.005) AS di_0
+FROM points GROUP BY unit_key HAVING count(*) >= 3
+"""
+
+DECLINE_FIT_LOGLINEAR_SQL = f"""{_POINTS},
+agg AS (SELECT unit_key, count(*) AS n, regr_slope(ln(q + 1), t) AS slope, avg(ln(q + 1)) AS ybar,
+               avg(t) AS tbar FROM points GROUP BY unit_key)
+SELECT u.unit_key, coalesce(a.n, 0) AS n_obs,
+       CASE WHEN coalesce(a.n, 0) >= 3 THEN exp(a.ybar + greatest(0.001, -a.slope) * a.tbar) ELSE 100000.0 END AS qi,
+       CASE WHEN coalesce(a.n, 0) >= 3 THEN greatest(0.001, -a.slope) ELSE 0.03 END AS di,
+       CASE WHEN coalesce(a.n, 0) >= 3 THEN 'ok' ELSE 'fallback' END AS fit_status
+FROM (SELECT DISTINCT unit_key FROM ix) u LEFT JOIN agg a USING (unit_key)
+"""

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prodassure.operators.cleaning import CLEAN_PRODUCTION_SQL
 from prodassure.streaming.tables import VersionedTable
 
 LATEST_COLUMNS = (
@@ -68,3 +69,19 @@ class LatestReturnsTable:
         self.table.write_part(latest_per_unit_month(rows, ids), batch_id, "rows")
         self.table.commit(spark, batch_id)
         return True
+
+
+# --- DuckDB reference SQL ----------------------------------------------------------
+LATEST_RETURNS_SQL = f"""WITH clean AS ({CLEAN_PRODUCTION_SQL}),
+dated AS (SELECT * FROM clean WHERE report_month IS NOT NULL)
+SELECT unit_key, report_month,
+       arg_max_null(objectid, (submitted_at, objectid)) AS objectid,
+       max(submitted_at) AS submitted_at,
+       arg_max_null(reporting_unit_name, (submitted_at, objectid)) AS reporting_unit_name,
+       arg_max_null(oil_production, (submitted_at, objectid)) AS oil_production,
+       arg_max_null(gas_production, (submitted_at, objectid)) AS gas_production,
+       arg_max_null(total_boe, (submitted_at, objectid)) AS total_boe,
+       arg_max_null(is_shut_in, (submitted_at, objectid)) AS is_shut_in,
+       count(DISTINCT objectid) - 1 AS revisions
+FROM dated GROUP BY unit_key, report_month
+"""

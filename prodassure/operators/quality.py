@@ -15,6 +15,7 @@ from prodassure.functions.columns import (
     normalised_key,
     whole_days_between,
 )
+from prodassure.operators.cleaning import CLEAN_PRODUCTION_SQL, sql_normalised_key
 from prodassure.operators.sequences import breach_runs
 
 
@@ -258,3 +259,139 @@ def unit_row_heavy_hitters(clean: DataFrame, min_share: float = 0.01) -> DataFra
     return per.crossJoin(F.broadcast(total)).where(
         F.col("approx_rows") >= F.lit(min_share) * F.col("_n")
     ).select("unit_key", "approx_rows")
+
+
+# --- DuckDB reference SQL ----------------------------------------------------------
+_CLEAN = f"WITH clean AS ({CLEAN_PRODUCTION_SQL})"
+
+NULL_READING_AUDIT_SQL = f"""{_CLEAN}
+SELECT unit_key, count(*) AS rows,
+       count(*) FILTER (WHERE oil_raw_null) AS oil_missing,
+       count(*) FILTER (WHERE gas_raw_null) AS gas_missing,
+       count(*) FILTER (WHERE oil_raw_null AND gas_raw_null) AS both_missing,
+       count(*) FILTER (WHERE report_month IS NULL) AS undated,
+       count(*) FILTER (WHERE is_shut_in) AS shut_in
+FROM clean GROUP BY unit_key
+"""
+
+UNIT_CATALOGUE_SQL = f"""{_CLEAN}
+SELECT unit_key, min(report_month) AS first_month, max(report_month) AS last_month,
+       count(*) AS rows, count(DISTINCT report_month) AS dated_months,
+       count(DISTINCT reporting_unit_name) AS spellings,
+       list_sort(list_distinct(list({sql_normalised_key('reporting_unit_type')})
+                 FILTER (WHERE reporting_unit_type IS NOT NULL))) AS unit_types
+FROM clean GROUP BY unit_key
+"""
+
+DUPLICATE_UNIT_MONTHS_SQL = f"""{_CLEAN}
+SELECT unit_key, report_month, count(*) AS rows, count(DISTINCT objectid) AS distinct_objectids,
+       count(DISTINCT (coalesce(CAST(oil_production AS VARCHAR), '<null>') || '|'
+                       || coalesce(CAST(gas_production AS VARCHAR), '<null>'))) AS distinct_readings,
+       min(submitted_at) AS first_submitted, max(submitted_at) AS last_submitted
+FROM clean WHERE report_month IS NOT NULL
+GROUP BY unit_key, report_month HAVING count(*) > 1
+"""
+
+ABSENT_MONTHS_SQL = f"""{_CLEAN},
+span AS (SELECT unit_key, min(report_month) AS lo, max(report_month) AS hi
+         FROM clean WHERE report_month IS NOT NULL GROUP BY unit_key),
+months AS (SELECT unit_key, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS m FROM span)
+SELECT m.unit_key, m.m AS missing_month FROM months m
+WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.unit_key = m.unit_key AND c.report_month = m.m)
+"""
+
+UNIT_NAME_VARIANTS_SQL = f"""{_CLEAN}
+SELECT unit_key, reporting_unit_name, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY unit_key) AS share
+FROM clean GROUP BY unit_key, reporting_unit_name
+"""
+
+LATE_RETURNS_SQL = f"""{_CLEAN},
+once AS (SELECT DISTINCT objectid, unit_key, report_month, submitted_at FROM clean WHERE report_month IS NOT NULL)
+SELECT objectid, unit_key, report_month, submitted_at,
+       CAST(floor((epoch_us(submitted_at) - epoch_us(CAST(report_month + INTERVAL 1 MONTH AS TIMESTAMP)))
+                  / 86400000000.0) AS BIGINT) AS days_after
+FROM once
+WHERE floor((epoch_us(submitted_at) - epoch_us(CAST(report_month + INTERVAL 1 MONTH AS TIMESTAMP)))
+            / 86400000000.0) > 90
+"""
+
+REVISION_IMPACT_SQL = f"""{_CLEAN},
+g AS (
+  SELECT unit_key, report_month, count(DISTINCT objectid) AS ids,
+         arg_min_null(total_boe, (submitted_at, objectid)) AS first_total_boe,
+         arg_max_null(total_boe, (submitted_at, objectid)) AS latest_total_boe,
+         min(submitted_at) AS first_at, max(submitted_at) AS latest_at
+  FROM clean WHERE report_month IS NOT NULL GROUP BY unit_key, report_month
+)
+SELECT unit_key, report_month, first_total_boe, latest_total_boe,
+       latest_total_boe - first_total_boe AS change_boe,
+       CASE WHEN first_total_boe <> 0 THEN (latest_total_boe - first_total_boe) / first_total_boe * 100 END
+         AS change_pct,
+       CAST(floor((epoch_us(latest_at) - epoch_us(first_at)) / 86400000000.0) AS BIGINT) AS days_between
+FROM g WHERE ids >= 2
+"""
+
+YEARLY_PRODUCTION_SQL = f"""{_CLEAN}
+SELECT unit_key, CAST(year(report_month) AS INTEGER) AS year, sum(oil_production) AS oil_tonnes,
+       sum(oil_boe) AS oil_boe, sum(gas_boe) AS gas_boe, sum(total_boe) AS total_boe,
+       count(*) AS rows, count(DISTINCT report_month) AS months,
+       count(*) FILTER (WHERE is_shut_in) AS shut_in_rows
+FROM clean WHERE report_month IS NOT NULL GROUP BY unit_key, year(report_month)
+"""
+
+SHUT_IN_RATE_BY_MONTH_SQL = f"""{_CLEAN}
+SELECT report_month, count(DISTINCT unit_key) AS units,
+       count(DISTINCT unit_key) FILTER (WHERE is_shut_in) AS shut_in_units,
+       (count(DISTINCT unit_key) FILTER (WHERE is_shut_in)) / count(DISTINCT unit_key) AS rate
+FROM clean WHERE report_month IS NOT NULL GROUP BY report_month
+"""
+
+REGISTER_COVERAGE_SQL = f"""{_CLEAN},
+r AS (SELECT unit_key, count(*) AS n FROM clean GROUP BY unit_key),
+e AS (SELECT {sql_normalised_key('field_name')} AS unit_key, count(*) AS n FROM field_register GROUP BY 1)
+SELECT coalesce(r.unit_key, e.unit_key) AS unit_key, coalesce(r.n, 0) AS return_rows,
+       coalesce(e.n, 0) AS register_entries,
+       CASE WHEN coalesce(e.n, 0) = 0 THEN 'unregistered'
+            WHEN coalesce(r.n, 0) = 0 THEN 'never_reported'
+            WHEN e.n > 1 THEN 'duplicate_registration' ELSE 'matched' END AS status
+FROM r FULL OUTER JOIN e ON r.unit_key = e.unit_key
+"""
+
+SHUT_IN_EPISODES_SQL = f"""{_CLEAN},
+ix AS (
+  SELECT *, row_number() OVER (PARTITION BY unit_key ORDER BY report_month ASC NULLS LAST,
+           oil_production ASC NULLS LAST, gas_production ASC NULLS LAST,
+           reporting_unit_name ASC NULLS LAST, objectid ASC NULLS LAST) - 1 AS t_month
+  FROM clean
+),
+g AS (
+  SELECT *, t_month - row_number() OVER (PARTITION BY unit_key, is_shut_in ORDER BY t_month) AS grp
+  FROM ix
+)
+SELECT unit_key, min(t_month) AS start_t, max(t_month) AS end_t, max(t_month) - min(t_month) + 1 AS months,
+       arg_min_null(report_month, t_month) AS start_month, arg_max_null(report_month, t_month) AS end_month
+FROM g WHERE is_shut_in GROUP BY unit_key, grp
+"""
+
+UNIT_ROW_HEAVY_HITTERS_SQL = f"""{_CLEAN}
+SELECT unit_key, count(*) AS approx_rows FROM clean GROUP BY unit_key
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM clean)
+"""
+
+SEA_TEMPERATURE_CORRELATION_SQL = f"""{_CLEAN},
+reg AS (SELECT {sql_normalised_key('field_name')} AS unit_key, arg_min(area, field_id) AS area
+        FROM field_register GROUP BY 1),
+temps AS (SELECT area, obs_month, avg(sea_temp_c) AS temp_c
+          FROM (SELECT DISTINCT * FROM sea_temperatures) GROUP BY area, obs_month HAVING avg(sea_temp_c) IS NOT NULL),
+pairs AS (
+  SELECT c.unit_key, c.total_boe, t.temp_c FROM clean c JOIN reg USING (unit_key)
+  JOIN temps t ON t.area = reg.area AND t.obs_month = strftime(c.report_month, '%Y-%m')
+  WHERE NOT c.is_shut_in AND c.total_boe IS NOT NULL
+),
+stats AS (SELECT unit_key, count(*) AS n, corr(total_boe, temp_c) AS r,
+                 stddev_pop(total_boe) AS sx, stddev_pop(temp_c) AS sy FROM pairs GROUP BY unit_key)
+SELECT u.unit_key, reg.area, coalesce(s.n, 0) AS pairs,
+       CASE WHEN s.n >= 3 AND s.sx > 0 AND s.sy > 0 THEN s.r END AS correlation
+FROM (SELECT DISTINCT unit_key FROM clean) u JOIN reg USING (unit_key) LEFT JOIN stats s USING (unit_key)
+"""

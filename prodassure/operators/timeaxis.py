@@ -12,6 +12,7 @@ from typing import Optional
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prodassure.operators.cleaning import CLEAN_PRODUCTION_SQL
 from prodassure.operators.sequences import positions_within
 
 # Order of a unit's returns on the time axis; ties are broken so that only
@@ -33,3 +34,23 @@ def calendar_time_index(clean: DataFrame) -> DataFrame:
     first = clean.groupBy("unit_key").agg(F.min("report_month").alias("_first_month"))
     months = F.months_between(F.col("report_month"), F.col("_first_month")).cast("long")
     return clean.join(first, "unit_key", "left").withColumn("t_calendar", months).drop("_first_month")
+
+
+# --- DuckDB reference SQL ----------------------------------------------------------
+# Cleaned returns with their time position.
+INDEXED_RETURNS_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY unit_key ORDER BY report_month ASC NULLS LAST,
+          oil_production ASC NULLS LAST, gas_production ASC NULLS LAST,
+          reporting_unit_name ASC NULLS LAST, objectid ASC NULLS LAST) - 1 AS t_month
+FROM ({CLEAN_PRODUCTION_SQL}) clean
+"""
+
+TIME_INDEX_SQL = f"SELECT unit_key, t_month, objectid, report_month FROM ({INDEXED_RETURNS_SQL}) ix"
+
+CALENDAR_TIME_INDEX_SQL = f"""
+WITH clean AS ({CLEAN_PRODUCTION_SQL})
+SELECT objectid, unit_key, report_month,
+       CAST(datediff('month', min(report_month) OVER (PARTITION BY unit_key), report_month) AS BIGINT)
+         AS t_calendar
+FROM clean
+"""

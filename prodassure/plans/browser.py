@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prodassure.operators.decline import DECLINE_FIT_LOGLINEAR_SQL
 from prodassure.operators.reconcile import reconcile
 from prodassure.operators.sizing import broadcast_if_small
+from prodassure.operators.timeaxis import INDEXED_RETURNS_SQL
 from prodassure.params import DEFAULT_THRESHOLD_PCT, MAGNITUDE_HIGH_PCT
 
 
@@ -64,3 +66,13 @@ def net_revenue_at_risk(indexed: DataFrame, model: DataFrame, price: float) -> D
         F.count(F.when(F.col("is_shut_in"), F.lit(1))).cast("long").alias("shut_in_months"),
         F.sum(F.when(F.col("total_boe").isNotNull(), exposure)).alias("net_revenue_at_risk_gbp"),
     )
+
+
+# --- DuckDB reference SQL ----------------------------------------------------------
+NET_REVENUE_AT_RISK_SQL = f"""WITH ll AS ({DECLINE_FIT_LOGLINEAR_SQL}),
+ix AS ({INDEXED_RETURNS_SQL})
+SELECT ix.unit_key, count(*) AS months, count(*) FILTER (WHERE is_shut_in) AS shut_in_months,
+       sum(CASE WHEN is_shut_in THEN 0.0 ELSE (total_boe - ll.qi * exp(-ll.di * t_month)) * 72.5 END)
+         FILTER (WHERE total_boe IS NOT NULL) AS net_revenue_at_risk_gbp
+FROM ix JOIN ll USING (unit_key) GROUP BY ix.unit_key
+"""

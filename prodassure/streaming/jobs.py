@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodassure.functions.columns import epoch_micros_of_date
-from prodassure.operators.cleaning import clean_returns
+from prodassure.operators.cleaning import CLEAN_PRODUCTION_SQL, clean_returns
 from prodassure.operators.latest import LatestReturnsTable
 from prodassure.params import AssuranceParams
 from prodassure.plans.pipeline import assurance_summary, assurance_tables
@@ -220,3 +220,14 @@ def stream_return_files_ingest_from(
 def stream_return_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     state = new_run_folder(spark, "stream-return-files")
     return stream_return_files_ingest_from(spark, table_path(data_dir, RETURN_FILES), state)
+
+
+# --- DuckDB reference SQL ----------------------------------------------------------
+MONTHLY_ARRIVALS_SQL = f"""WITH clean AS ({CLEAN_PRODUCTION_SQL})
+SELECT report_month, count(*) AS returns,
+       count(*) FILTER (WHERE epoch_us(submitted_at)
+                        > epoch_us(CAST(report_month + INTERVAL 1 MONTH AS TIMESTAMP)) + 90 * 86400000000)
+         AS late_returns,
+       max(submitted_at) AS last_arrival
+FROM clean WHERE report_month IS NOT NULL GROUP BY report_month
+"""
