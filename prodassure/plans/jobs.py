@@ -417,8 +417,9 @@ def flag_changes_after_revision(
     Both logs are computed from scratch (time index and fit included).
     """
     raw = read_returns(spark, data_dir)
-    cut = F.lit(cutoff.astimezone(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
-    before_raw = raw.where(F.col("submitted_at") <= F.to_utc_timestamp(cut, "UTC"))
+    if cutoff.tzinfo is None:
+        cutoff = cutoff.replace(tzinfo=timezone.utc)
+    before_raw = raw.where(F.col("submitted_at") <= F.lit(cutoff))
     folder = run_folder(spark, "flag-changes")
     params = _params(threshold=threshold)
     before = assurance_tables(before_raw, f"{folder}/before", params).flags

@@ -16,8 +16,8 @@ from compare import duckdb_rows
 from prodassure.operators.timeaxis import INDEXED_RETURNS_SQL
 
 
-def indexed(data_dir: str) -> pd.DataFrame:
-    cols, rows = duckdb_rows(data_dir, INDEXED_RETURNS_SQL)
+def indexed(data_dir: str, where: str | None = None) -> pd.DataFrame:
+    cols, rows = duckdb_rows(data_dir, INDEXED_RETURNS_SQL, {"production_returns": where} if where else None)
     df = pd.DataFrame(rows, columns=cols)
     return df.sort_values(["unit_key", "t_month"]).reset_index(drop=True)
 
@@ -138,3 +138,17 @@ def summary(fis: pd.DataFrame, flag_rows: list[tuple]) -> dict:
             flags=[(f[1], f[2], f[6], f[9]) for f in flag_rows if f[0] == key],
         )
     return out
+
+
+SEVERITY_RANK = {"LOW": 1, "MEDIUM": 2, "HIGH": 3}
+
+
+def highest_severity(flag_rows: list[tuple]) -> dict:
+    out = {}
+    for f in flag_rows:
+        key = (f[0], f[2])
+        if f[2] is None:
+            continue
+        if key not in out or SEVERITY_RANK[f[9]] > SEVERITY_RANK[out[key]]:
+            out[key] = f[9]
+    return out

@@ -8,15 +8,17 @@ import math
 import duckdb
 
 
-def duckdb_rows(data_dir: str, sql: str, tables=None) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(data_dir: str, sql: str, where: dict | None = None) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` over the tables of ``data_dir``; ``where`` optionally filters a table's rows."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    names = tables or [
+    names = [
         "production_returns", "return_files", "field_register", "price_scenarios",
         "commodity_prices", "sea_temperatures",
     ]
     for name in names:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+        cond = (where or {}).get(name, "TRUE")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet') WHERE {cond}")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()
 

@@ -87,3 +87,14 @@ def test_longest_runs(spark, small_dir, reference):
             best[key] = run
     got = {r.unit_key: r.longest_run for r in jobs.longest_breach_runs(spark, small_dir).collect()}
     assert got == best
+
+
+def test_flag_changes_after_revision(spark, small_dir, reference):
+    _, _, _, after_rows = reference
+    ix = brute.indexed(small_dir, "submitted_at <= TIMESTAMPTZ '2020-01-01 00:00:00+00'")
+    before_rows = brute.flags(brute.fiscal(ix, brute.models(ix), 72.5), 15.0)
+    before, after = brute.highest_severity(before_rows), brute.highest_severity(after_rows)
+    want = {k: (before.get(k), after.get(k)) for k in set(before) | set(after) if before.get(k) != after.get(k)}
+    got = {(r.unit_key, r.report_month): (r.before_severity, r.after_severity)
+           for r in jobs.flag_changes_after_revision(spark, small_dir).collect()}
+    assert got == want
