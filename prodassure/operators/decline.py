@@ -430,35 +430,74 @@ def _descend(s: np.ndarray, q: np.ndarray, d0: float) -> float:
     return min(max(dl + (dh - dl) * (gl / (gl - gh)), dl), dh)
 
 
-def _fit_unit(pdf: pd.DataFrame, min_points: int) -> pd.DataFrame:
-    key = pdf["unit_key"].iloc[0]
+_MODEL_FIELDS = ("unit_key", "n_obs", "qi", "di", "sse", "fit_status", "var_qi", "cov_qi_di", "var_di")
+
+
+def _fit_arrays(key: str, t: np.ndarray, q: np.ndarray, min_points: int) -> tuple:
+    """One unit's model row from its fit points."""
+    n = len(t)
+    if n < min_points:
+        return (key, n, None, None, None, "insufficient_data", None, None, None)
+    y = np.log(q + LOG_EPSILON)
+    tc = t - t.mean()
+    slope = float((tc * (y - y.mean())).sum() / (tc * tc).sum())
+    d0 = min(max(-slope, WARM_START_DECLINE_FLOOR), DECLINE_UPPER_BOUND)
+    t_min = float(t.min())
+    s = t - t_min
+    di = _descend(s, q, d0)
+    e_s = np.exp(-di * s)
+    qs = float((q * e_s).sum() / (e_s * e_s).sum())
+    sse = float(((q - qs * e_s) ** 2).sum())
+    qi = qs * float(np.exp(di * t_min))
+    e = np.exp(-di * t)
+    a = float((e * e).sum())
+    b = -qi * float((t * e * e).sum())
+    c = qi * qi * float((t * t * e * e).sum())
+    det = a * c - b * b
+    status = "at_bound" if di >= DECLINE_UPPER_BOUND else "ok"
+    if det == 0:
+        return (key, n, qi, di, sse, status, None, None, None)
+    k = sse / (n - 2) / det
+    return (key, n, qi, di, sse, status, k * c, -k * b, k * a)
+
+
+def _fit_units(pdf: pd.DataFrame, min_points: int) -> pd.DataFrame:
+    """Model rows of every unit in ``pdf``, whose rows are grouped by unit (sorted by key)."""
+    keys = pdf["unit_key"].to_numpy()
     t = pdf["t"].to_numpy(dtype=float)
     q = pdf["q"].to_numpy(dtype=float)
-    n = len(t)
-    row = {"unit_key": key, "n_obs": n, "qi": None, "di": None, "sse": None,
-           "fit_status": "insufficient_data", "var_qi": None, "cov_qi_di": None, "var_di": None}
-    if n >= min_points:
-        y = np.log(q + LOG_EPSILON)
-        tc = t - t.mean()
-        slope = float((tc * (y - y.mean())).sum() / (tc * tc).sum())
-        d0 = min(max(-slope, WARM_START_DECLINE_FLOOR), DECLINE_UPPER_BOUND)
-        t_min = float(t.min())
-        s = t - t_min
-        di = _descend(s, q, d0)
-        e_s = np.exp(-di * s)
-        qs = float((q * e_s).sum() / (e_s * e_s).sum())
-        sse = float(((q - qs * e_s) ** 2).sum())
-        qi = qs * float(np.exp(di * t_min))
-        e = np.exp(-di * t)
-        a = float((e * e).sum())
-        b = -qi * float((t * e * e).sum())
-        c = qi * qi * float((t * t * e * e).sum())
-        det = a * c - b * b
-        row.update(qi=qi, di=di, sse=sse, fit_status="at_bound" if di >= DECLINE_UPPER_BOUND else "ok")
-        if det != 0:
-            k = sse / (n - 2) / det
-            row.update(var_qi=k * c, cov_qi_di=-k * b, var_di=k * a)
-    return pd.DataFrame([row])
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    ends = np.r_[starts[1:], len(keys)]
+    rows = [_fit_arrays(keys[i], t[i:j], q[i:j], min_points) for i, j in zip(starts, ends)]
+    return pd.DataFrame.from_records(rows, columns=list(_MODEL_FIELDS))
+
+
+def _fit_sorted_partition(batches, min_points: int):
+    """Fit the units of one partition whose rows arrive sorted by unit, batch by batch.
+
+    A unit may span Arrow batches: its pieces are held until the next unit
+    starts, so memory stays bounded by the largest unit plus one batch.
+    """
+    pending: list[pd.DataFrame] = []
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        keys = pdf["unit_key"].to_numpy()
+        last = keys[-1]
+        first_last = int(np.flatnonzero(keys == last)[0])
+        if first_last > 0:
+            head = pdf.iloc[:first_last]
+            if pending and pending[-1]["unit_key"].iloc[-1] != head["unit_key"].iloc[0]:
+                yield _fit_units(pd.concat(pending), min_points)
+                pending = []
+            yield _fit_units(pd.concat(pending + [head]) if pending else head, min_points)
+            pending = []
+        if pending and pending[-1]["unit_key"].iloc[-1] != last:
+            yield _fit_units(pd.concat(pending), min_points)
+            pending = []
+        pending.append(pdf.iloc[first_last:])
+    if pending:
+        yield _fit_units(pd.concat(pending), min_points)
 
 
 def fit_exponential(
@@ -478,8 +517,9 @@ def fit_exponential(
     ``fit_status='insufficient_data'`` and nulls; ``'at_bound'`` marks di = 1.
 
     Units are routed by size: a unit with at most ``local_max_points`` points
-    is fitted whole inside one task (grouped map over Arrow batches), which
-    needs one pass; a larger unit would not fit one task, so such units are
+    is fitted whole inside one task (the points are hash-partitioned and
+    sorted by unit, and each partition's Arrow batches are fitted unit by
+    unit), which needs one pass; a larger unit would not fit one task, so such units are
     fitted by ``fit_exponential_distributed``, whose rounds spread every
     unit's points over all tasks. The result is lazy: write it where it is
     reused.
@@ -499,10 +539,9 @@ def fit_exponential(
         routed.where(F.col("_n") <= F.lit(local_max_points))
         .select("unit_key", "t", "q")
         .repartition(n_tasks, "unit_key")
+        .sortWithinPartitions("unit_key")
     )
-    fit = local_points.groupBy("unit_key").applyInPandas(
-        lambda pdf: _fit_unit(pdf, min_points), schema=_MODEL_SCHEMA
-    )
+    fit = local_points.mapInPandas(lambda it: _fit_sorted_partition(it, min_points), schema=_MODEL_SCHEMA)
     if has_large:
         big = routed.where(F.col("_n") > F.lit(local_max_points)).select("unit_key", "t", "q")
         large = counts.where(F.col("_n") > F.lit(local_max_points)).select("unit_key")

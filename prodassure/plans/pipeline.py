@@ -9,7 +9,7 @@ the time positions and bounds what a lost executor has to recompute.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 from typing import Optional
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,16 +43,39 @@ def loglinear_model(indexed: DataFrame, min_points: int = 3) -> DataFrame:
     return fit_loglinear(fit_points(indexed), unit_list(indexed), min_points=min_points)
 
 
-@dataclass
 class AssuranceTables:
-    """The tables of one assurance run."""
-
-    indexed: DataFrame
-    model: DataFrame
-    recon: DataFrame
-    fiscal: DataFrame
-    flags: DataFrame
-    summary: DataFrame
+    """The tables of one assurance run, each built (and written where reused) on first use.
+
+    ``indexed`` (cleaned returns with time positions) and ``model`` are
+    written when the run starts; the reconciliation is a lazy join on them;
+    the monthly fiscal table and the flag log are written the first time a
+    caller asks for them, so a report that needs only the reconciliation
+    does not pay for the audit.
+    """
+
+    def __init__(self, raw: DataFrame, folder: str, params: AssuranceParams, as_of: Optional[Column],
+                 carry: tuple):
+        self.folder = folder
+        self.params = params
+        self.stamp = as_of if as_of is not None else F.current_timestamp()
+        self.indexed = indexed_returns(raw, folder, params)
+        self.model = nls_model(self.indexed, folder, params.min_fit_points)
+        self.recon = reconcile(self.indexed, self.model, carry=carry)
+
+    @cached_property
+    def fiscal(self) -> DataFrame:
+        """Monthly fiscal table (written)."""
+        return write_and_read(fiscal_impact(self.recon, self.params.price_per_boe), f"{self.folder}/fiscal")
+
+    @cached_property
+    def flags(self) -> DataFrame:
+        """Governance flag log (written)."""
+        log = governance_log(self.fiscal, self.params.threshold_pct, as_of=self.stamp)
+        return write_and_read(log, f"{self.folder}/flags")
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return fiscal_summary(self.fiscal, self.flags, self.params.price_per_boe, as_of_date=F.to_date(self.stamp))
 
 
 def assurance_tables(
@@ -62,15 +85,8 @@ def assurance_tables(
     as_of: Optional[Column] = None,
     carry: tuple = (),
 ) -> AssuranceTables:
-    """Run the whole pipeline for every unit; model, fiscal table, flag log and summary are written."""
-    indexed = indexed_returns(raw, folder, params)
-    model = nls_model(indexed, folder, params.min_fit_points)
-    recon = reconcile(indexed, model, carry=carry)
-    fiscal = write_and_read(fiscal_impact(recon, params.price_per_boe), f"{folder}/fiscal")
-    stamp = as_of if as_of is not None else F.current_timestamp()
-    flags = write_and_read(governance_log(fiscal, params.threshold_pct, as_of=stamp), f"{folder}/flags")
-    summary = fiscal_summary(fiscal, flags, params.price_per_boe, as_of_date=F.to_date(stamp))
-    return AssuranceTables(indexed, model, recon, fiscal, flags, summary)
+    """The pipeline for every unit; model, fiscal table, flag log and summary as they are used."""
+    return AssuranceTables(raw, folder, params, as_of, carry)
 
 
 def assurance_summary(tables: AssuranceTables) -> DataFrame:
