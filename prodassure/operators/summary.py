@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from prodassure.functions.columns import normalised_key
 from prodassure.functions.formatting import round_half_even_scaled
-from prodassure.operators.governance import run_severity
 from prodassure.operators.sequences import breach_runs
 from prodassure.operators.sizing import broadcast_if_small
 from prodassure.params import (
@@ -154,19 +153,7 @@ def price_threshold_grid(
         thr_df = spark.createDataFrame([(float(t),) for t in thresholds], "threshold_pct double")
 
     v = producing_variance(recon, model)
-    # Flags at every threshold: the producing rows are crossed with the thresholds,
-    # and runs are counted per (unit, threshold).
-    producing = fiscal.where(~F.col("is_shut_in")).select("unit_key", "t_month", "variance_pct")
-    crossed = producing.crossJoin(F.broadcast(thr_df))
-    breach = F.coalesce(F.abs(F.col("variance_pct")) > F.col("threshold_pct"), F.lit(False))
-    runs = breach_runs(crossed.withColumn("is_breach", breach), ["unit_key", "threshold_pct"], "t_month",
-                       F.col("is_breach"))
-    flags = runs.where(F.col("is_breach")).withColumn(
-        "severity", run_severity(F.col("run_length"), F.col("variance_pct"))
-    )
-    counts = flags.groupBy("unit_key", "threshold_pct").agg(
-        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("severity") == "HIGH", F.lit(1))).alias("_h")
-    )
+    counts = threshold_flag_counts(fiscal, thr_df)
     unit_thr = v.select("unit_key").crossJoin(F.broadcast(thr_df))
     unit_thr = unit_thr.join(counts, ["unit_key", "threshold_pct"], "left")
     out = unit_thr.join(v, "unit_key").crossJoin(F.broadcast(price_df))
@@ -175,8 +162,49 @@ def price_threshold_grid(
         "price_per_barrel_gbp",
         "threshold_pct",
         (F.col("variance_sum") * F.col("price_per_barrel_gbp")).alias("total_revenue_at_risk_gbp"),
-        F.coalesce("_n", F.lit(0)).cast("long").alias("flag_count"),
-        F.coalesce("_h", F.lit(0)).cast("long").alias("high_count"),
+        F.coalesce("flag_count", F.lit(0)).cast("long").alias("flag_count"),
+        F.coalesce("high_count", F.lit(0)).cast("long").alias("high_count"),
+    )
+
+
+def threshold_flag_counts(fiscal: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Flags and HIGH flags per unit at every threshold of ``thresholds`` (column ``threshold_pct``).
+
+    At threshold x a producing month is flagged when its absolute variance
+    exceeds x, and it is HIGH when it and the two producing months before it
+    all do (a run of at least 3). So with a = |variance_pct| and m3 the
+    smallest a over the month and its two predecessors, the counts at x are
+    the months with a > x and with m3 > x. The predecessors come from dense
+    producing positions and two equi-joins on (unit, position), which stay
+    balanced for a huge unit; one aggregation then counts every threshold.
+    """
+    none = F.lit(float("-inf"))
+    producing = fiscal.where(~F.col("is_shut_in")).select(
+        "unit_key", "t_month", F.coalesce(F.abs(F.col("variance_pct")), none).alias("a")
+    )
+    seq = breach_runs(producing, "unit_key", "t_month", F.lit(True), run_col="_run", seq_col="p").drop("_run")
+    prev1 = seq.select("unit_key", (F.col("p") + 1).alias("p"), F.col("a").alias("a1"))
+    prev2 = seq.select("unit_key", (F.col("p") + 2).alias("p"), F.col("a").alias("a2"))
+    joined = seq.join(prev1, ["unit_key", "p"], "left").join(prev2, ["unit_key", "p"], "left")
+    m3 = F.least(F.col("a"), F.coalesce(F.col("a1"), none), F.coalesce(F.col("a2"), none))
+    joined = joined.withColumn("m3", m3)
+    values = [r[0] for r in thresholds.select("threshold_pct").distinct().collect()]
+    aggs = []
+    for i, x in enumerate(values):
+        aggs.append(F.count(F.when(F.col("a") > F.lit(x), F.lit(1))).alias(f"f{i}"))
+        aggs.append(F.count(F.when(F.col("m3") > F.lit(x), F.lit(1))).alias(f"h{i}"))
+    per_unit = joined.groupBy("unit_key").agg(*aggs)
+    stacked = F.explode(
+        F.array(*[
+            F.struct(F.lit(x).alias("threshold_pct"), F.col(f"f{i}").alias("flag_count"), F.col(f"h{i}").alias("high_count"))
+            for i, x in enumerate(values)
+        ])
+    )
+    return per_unit.select("unit_key", stacked.alias("c")).select(
+        "unit_key",
+        F.col("c.threshold_pct").alias("threshold_pct"),
+        F.col("c.flag_count").cast("long").alias("flag_count"),
+        F.col("c.high_count").cast("long").alias("high_count"),
     )
 
 

@@ -59,17 +59,23 @@ def _lines(content: Column) -> Column:
     return F.transform(F.split(text, "\n", -1), lambda x: F.regexp_replace(x, "\r$", ""))
 
 
-def _header(lines: Column) -> Column:
-    first = F.element_at(lines, 1)
+def _header(content: Column) -> Column:
+    """Normalised header names, from the file's first line only."""
+    first = F.regexp_replace(F.substring_index(content, "\n", 1), "^\ufeff|\r$", "")
     return F.transform(_unquote_all(F.split(first, _FIELD_SPLIT, -1)), normalise_header)
 
 
+def _with_lines(files: DataFrame) -> DataFrame:
+    """Files with their header and line array, each computed once per file."""
+    return files.select(
+        "file_id", "file_name", _header(F.col("content")).alias("header"), _lines(F.col("content")).alias("lines")
+    )
+
+
 def file_lines(files: DataFrame) -> DataFrame:
     """One row per physical line: file, 1-based line number, text, and the file's header."""
-    lines = _lines(F.col("content"))
-    header = _header(lines)
-    return files.select(
-        "file_id", "file_name", header.alias("header"), F.posexplode(lines).alias("pos", "line")
+    return _with_lines(files).select(
+        "file_id", "file_name", "header", F.posexplode("lines").alias("pos", "line")
     ).select("file_id", "file_name", "header", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
@@ -126,7 +132,7 @@ def ingest_return_files(files: DataFrame) -> DataFrame:
 
 def rejected_files(files: DataFrame) -> DataFrame:
     """Files that cannot be ingested, with the reason."""
-    header = _header(_lines(F.col("content")))
+    header = _header(F.col("content"))
     checks = _header_checks(header)
     reason = F.concat_ws(
         "; ",
@@ -153,19 +159,22 @@ def schema_audit(files: DataFrame) -> DataFrame:
 
     Computed inside each file's row with array functions: no explode, no shuffle.
     """
-    lines = _lines(F.col("content"))
-    header = _header(lines)
-    data = F.filter(F.slice(lines, 2, 1 << 30), lambda x: ~_is_blank(x))
-    bad = F.filter(data, lambda x: F.size(F.split(x, _FIELD_SPLIT, -1)) != F.size(header))
-    checks = _header_checks(header)
-    return files.select(
+    staged = _with_lines(files).select(
+        "file_id",
+        "file_name",
+        "header",
+        F.filter(F.slice(F.col("lines"), 2, 1 << 30), lambda x: ~_is_blank(x)).alias("data"),
+    )
+    bad = F.filter(F.col("data"), lambda x: F.size(F.split(x, _FIELD_SPLIT, -1)) != F.size(F.col("header")))
+    checks = _header_checks(F.col("header"))
+    return staged.select(
         "file_id",
         "file_name",
-        header.alias("header_columns"),
+        F.col("header").alias("header_columns"),
         checks["missing"].alias("missing_required"),
         checks["extra"].alias("extra_columns"),
         checks["collision"].alias("has_collision"),
-        F.size(data).cast("long").alias("data_lines"),
+        F.size("data").cast("long").alias("data_lines"),
         F.size(bad).cast("long").alias("bad_lines"),
         ((F.size(checks["missing"]) == 0) & ~checks["collision"]).alias("usable"),
     )
