@@ -225,3 +225,12 @@ SELECT objectid, reporting_unit_name, production_month, oil_production, gas_prod
        reporting_unit_type, submitted_at, reasons
 FROM checked WHERE reasons <> ''
 """
+
+FLAG_SHUT_IN_SQL = f"""SELECT objectid, unit_key, report_month, oil_production, gas_production, is_shut_in
+FROM ({CLEAN_PRODUCTION_SQL}) c"""
+
+NULL_AUDIT_SQL = f"""SELECT objectid, unit_key, report_month, oil_raw_null, gas_raw_null
+FROM ({CLEAN_PRODUCTION_SQL}) c"""
+
+CONVERT_TO_BOE_SQL = f"""SELECT objectid, unit_key, report_month, days_in_month, oil_boe, gas_boe, total_boe
+FROM ({CLEAN_PRODUCTION_SQL}) c"""

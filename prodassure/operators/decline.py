@@ -667,3 +667,5 @@ SELECT u.unit_key, coalesce(a.n, 0) AS n_obs,
        CASE WHEN coalesce(a.n, 0) >= 3 THEN 'ok' ELSE 'fallback' END AS fit_status
 FROM (SELECT DISTINCT unit_key FROM ix) u LEFT JOIN agg a USING (unit_key)
 """
+
+FIT_SAMPLE_SQL = f"""SELECT unit_key, t_month, total_boe FROM ({INDEXED_RETURNS_SQL}) ix WHERE total_boe > 0"""

@@ -44,6 +44,8 @@ from prodassure.operators.decline import (
 )
 from prodassure.operators.governance import (
     breach_run_lengths,
+    flag_reason,
+    run_severity,
     flag_counts as flag_counts_op,
     highest_severity_by_month,
     longest_breach_runs as longest_runs_op,
@@ -635,3 +637,61 @@ def upsert_latest_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     table.merge(_clean(spark, data_dir), batch_id=0)
     return table.read(spark)
 
+
+
+# --- individual pipeline steps ------------------------------------------------------
+
+
+def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every header name of every delivered CSV file with its normalised form, in file order."""
+    return rf.header_names(read_table(spark, data_dir, RETURN_FILES))
+
+
+def flag_shut_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shut-in flag of every return: oil and gas (missing as 0) both at or below 0."""
+    return _clean(spark, data_dir).select(
+        "objectid", "unit_key", "report_month", "oil_production", "gas_production", "is_shut_in"
+    )
+
+
+def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing-reading markers of every return (NaN counts as missing)."""
+    return _clean(spark, data_dir).select("objectid", "unit_key", "report_month", "oil_raw_null", "gas_raw_null")
+
+
+def convert_to_boe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Barrels of oil equivalent of every return."""
+    return _clean(spark, data_dir).select(
+        "objectid", "unit_key", "report_month", "days_in_month", "oil_boe", "gas_boe", "total_boe"
+    )
+
+
+def fit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decline-fit points: returns with positive output at their time position."""
+    ix, _ = _indexed(spark, data_dir, "fit-sample")
+    return ix.where(F.col("total_boe") > 0).select("unit_key", "t_month", "total_boe")
+
+
+def revenue_exposure(spark: SparkSession, data_dir: str, price: float = DEFAULT_PRICE_GBP) -> DataFrame:
+    """Revenue exposure of every reconciled month at one price (0 when shut in)."""
+    fiscal = _tables(spark, data_dir, "revenue-exposure", price=price).fiscal
+    return fiscal.select("unit_key", "t_month", "variance_boe", "is_shut_in", "revenue_exposure_gbp",
+                         "price_per_barrel_gbp")
+
+
+def cumulative_exposure(spark: SparkSession, data_dir: str, price: float = DEFAULT_PRICE_GBP) -> DataFrame:
+    """Running net exposure per unit along the time axis."""
+    fiscal = _tables(spark, data_dir, "cumulative-exposure", price=price).fiscal
+    return fiscal.select("unit_key", "t_month", "revenue_exposure_gbp", "cumulative_exposure_gbp")
+
+
+def severity_by_run(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD_PCT) -> DataFrame:
+    """Severity and reason of every breach from its run of consecutive breaches."""
+    t = _tables(spark, data_dir, "severity-by-run", threshold=threshold)
+    runs = breach_run_lengths(t.fiscal, threshold).where(F.col("is_breach"))
+    severity = run_severity(F.col("run_length"), F.col("variance_pct"))
+    return runs.select(
+        "unit_key", "t_month", "run_length", severity.alias("severity"),
+        flag_reason(severity, F.col("run_length"), F.col("variance_pct"), F.col("variance_boe"),
+                    F.lit(float(threshold))).alias("flag_reason"),
+    )

@@ -11,6 +11,9 @@ from __future__ import annotations
 from prodassure.operators import quality
 from prodassure.operators.cleaning import (
     CLEAN_PRODUCTION_SQL,
+    CONVERT_TO_BOE_SQL,
+    FLAG_SHUT_IN_SQL,
+    NULL_AUDIT_SQL,
     PARSE_REPORT_MONTH_SQL,
     QUARANTINE_INVALID_RETURNS_SQL,
     UNIT_FILTER_SQL,
@@ -19,6 +22,7 @@ from prodassure.operators.decline import (
     DECLINE_FIT_LOGLINEAR_SQL,
     DECLINE_INITIAL_ESTIMATE_SQL,
     FIT_SAMPLE_SIZES_SQL,
+    FIT_SAMPLE_SQL,
 )
 from prodassure.operators.latest import LATEST_RETURNS_SQL
 from prodassure.operators.timeaxis import CALENDAR_TIME_INDEX_SQL, TIME_INDEX_SQL
@@ -54,4 +58,8 @@ def reference_sql() -> dict[str, str]:
         "upsert_latest_returns": LATEST_RETURNS_SQL,
         "stream_latest_returns": LATEST_RETURNS_SQL,
         "stream_monthly_arrivals": MONTHLY_ARRIVALS_SQL,
+        "flag_shut_in": FLAG_SHUT_IN_SQL,
+        "null_audit": NULL_AUDIT_SQL,
+        "convert_to_boe": CONVERT_TO_BOE_SQL,
+        "fit_sample": FIT_SAMPLE_SQL,
     }

@@ -178,3 +178,15 @@ def schema_audit(files: DataFrame) -> DataFrame:
         F.size(bad).cast("long").alias("bad_lines"),
         ((F.size(checks["missing"]) == 0) & ~checks["collision"]).alias("usable"),
     )
+
+
+def header_names(files: DataFrame) -> DataFrame:
+    """(file_id, position, raw_name, normalised_name) for every header field, position from 1."""
+    first = F.regexp_replace(F.substring_index(F.col("content"), "\n", 1), "^\ufeff|\r$", "")
+    raw = _unquote_all(F.split(first, _FIELD_SPLIT, -1))
+    return files.select("file_id", F.posexplode(raw).alias("pos", "raw_name")).select(
+        "file_id",
+        (F.col("pos") + 1).cast("long").alias("position"),
+        "raw_name",
+        normalise_header(F.col("raw_name")).alias("normalised_name"),
+    )
