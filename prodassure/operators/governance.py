@@ -114,7 +114,12 @@ def governance_log(fiscal: DataFrame, threshold: float, as_of: Optional[Column]
     to 1 decimal and percentage and money to 2, rounding the exact binary value.
     ``timestamp`` is one run time for the whole log.
     """
-    runs = breach_run_lengths(fiscal, threshold).where(F.col("is_breach"))
+    return flags_from_runs(breach_run_lengths(fiscal, threshold), threshold, as_of)
+
+
+def flags_from_runs(runs: DataFrame, threshold: float, as_of: Optional[Column] = None) -> DataFrame:
+    """The flag log from months carrying ``is_breach``, ``run_length`` and ``breach_seq``."""
+    runs = runs.where(F.col("is_breach"))
     stamp = as_of if as_of is not None else F.current_timestamp()
     severity = run_severity(F.col("run_length"), F.col("variance_pct"))
     return runs.select(

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prodassure.operators.decline import curve
-from prodassure.operators.sequences import running_sums
+from prodassure.operators.governance import is_breach
+from prodassure.operators.sequences import blocked_scan, running_sums
 from prodassure.operators.sizing import broadcast_if_small
 
 RECON_COLUMNS = (
@@ -92,6 +93,27 @@ def fiscal_impact(recon: DataFrame, price: float) -> DataFrame:
     return with_cum.withColumn("price_per_barrel_gbp", F.lit(float(price))).select(*FISCAL_COLUMNS, *extra)
 
 
+def audited_fiscal(recon: DataFrame, price: float, threshold: float) -> DataFrame:
+    """The fiscal table plus each producing month's breach flag and run, in one scan.
+
+    Adds ``is_breach`` (a producing month above the threshold), ``run_length``
+    (consecutive breaches, shut-in months skipped) and ``breach_seq`` (the
+    unit's breaches so far, which numbers its flags). The running exposure
+    and the runs share one blocked scan over the time axis.
+    """
+    priced = recon.withColumn("revenue_exposure_gbp", exposure(F.lit(float(price))))
+    producing = ~F.col("is_shut_in")
+    breach = is_breach(threshold)
+    scanned = blocked_scan(
+        priced, "unit_key", "t_month", {"cumulative_exposure_gbp": F.col("revenue_exposure_gbp")},
+        run=(breach, producing),
+    )
+    extra = [c for c in recon.columns if c not in RECON_COLUMNS]
+    return scanned.withColumn("price_per_barrel_gbp", F.lit(float(price))).select(
+        *FISCAL_COLUMNS, (producing & breach).alias("is_breach"), "run_length", "breach_seq", *extra
+    )
+
+
 def latest_prices(prices: DataFrame) -> DataFrame:
     """One oil price per month: the latest publication wins."""
     return prices.groupBy("price_month").agg(

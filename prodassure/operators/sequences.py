@@ -78,47 +78,99 @@ def _block(order_col: str, block_rows: int) -> Column:
     return F.floor(F.col(order_col) / F.lit(block_rows)).cast("long")
 
 
-def running_sums(
+def blocked_scan(
     df: DataFrame,
     key: Keys,
     order_col: str,
     sums: dict[str, Column],
+    run: Optional[tuple[Column, Column]] = None,
+    run_col: str = "run_length",
+    seq_col: str = "breach_seq",
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Add one running sum per entry of ``sums`` along ``order_col`` within ``key``.
+    """Running sums and, optionally, consecutive-run lengths in one blocked scan.
 
-    Nulls are skipped; a running sum is null until its first non-null value.
-    ``order_col`` must be a non-negative integer position.
+    ``sums``: output name -> value; nulls are skipped and a running sum is
+    null until its first non-null value. ``run``: (flag, present). Rows that
+    are not present neither extend nor break a run; for a present flagged row
+    ``run_col`` is one more than the run at the previous present row, else 0.
+    ``seq_col`` counts flagged present rows so far (inclusive).
+
+    With B the running count of flagged rows, a flagged row's run is B minus
+    B at the last present unflagged row before it, a running maximum of B over
+    those rows; sums and maxima both compose block by block, so each block
+    needs only the totals of the blocks before it.
     """
     names = list(sums)
     key = _keys(key)
     d = df.withColumn("_blk", _block(order_col, block_rows))
     for i, name in enumerate(names):
         d = d.withColumn(f"_v{i}", sums[name])
+    if run is not None:
+        flag, present = run
+        d = d.withColumn("_f", F.coalesce(flag & present, F.lit(False))).withColumn(
+            "_nb", F.coalesce(present & ~flag, F.lit(False))
+        )
     upto = (
         Window.partitionBy(*key, "_blk")
         .orderBy(order_col)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    d = d.select("*", *[F.sum(f"_v{i}").over(upto).alias(f"_l{i}") for i in range(len(names))])
-    blocks = d.groupBy(*key, "_blk").agg(*[F.sum(f"_v{i}").alias(f"_t{i}") for i in range(len(names))])
+    local = [F.sum(f"_v{i}").over(upto).alias(f"_l{i}") for i in range(len(names))]
+    if run is not None:
+        local.append(F.sum(F.col("_f").cast("long")).over(upto).alias("_b"))
+    d = d.select("*", *local)
+    block_aggs = [F.sum(f"_v{i}").alias(f"_t{i}") for i in range(len(names))]
+    if run is not None:
+        d = d.withColumn("_m", F.max(F.when(F.col("_nb"), F.col("_b"))).over(upto))
+        block_aggs += [
+            F.sum(F.col("_f").cast("long")).alias("_bt"),
+            F.max(F.when(F.col("_nb"), F.col("_b"))).alias("_mb"),
+        ]
+    blocks = d.groupBy(*key, "_blk").agg(*block_aggs)
     earlier = Window.partitionBy(*key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(
-        *key, "_blk", *[F.sum(f"_t{i}").over(earlier).alias(f"_o{i}") for i in range(len(names))]
-    )
+    offsets = [F.sum(f"_t{i}").over(earlier).alias(f"_o{i}") for i in range(len(names))]
+    if run is not None:
+        blocks = blocks.withColumn("_ob", F.coalesce(F.sum("_bt").over(earlier), F.lit(0)))
+        blocks = blocks.withColumn("_mg", F.col("_ob") + F.col("_mb"))
+        offsets += ["_ob", F.max("_mg").over(earlier).alias("_mp")]
+    blocks = blocks.select(*key, "_blk", *offsets)
     out = d.join(blocks, [*key, "_blk"], "left")
     for i, name in enumerate(names):
-        local, offset = F.col(f"_l{i}"), F.col(f"_o{i}")
+        local_sum, offset = F.col(f"_l{i}"), F.col(f"_o{i}")
         out = out.withColumn(
             name,
-            F.when(local.isNull() & offset.isNull(), F.lit(None)).otherwise(
-                F.coalesce(local, F.lit(0)) + F.coalesce(offset, F.lit(0))
+            F.when(local_sum.isNull() & offset.isNull(), F.lit(None)).otherwise(
+                F.coalesce(local_sum, F.lit(0)) + F.coalesce(offset, F.lit(0))
             ),
         )
     temps = ["_blk"] + [f"_{p}{i}" for p in "vlo" for i in range(len(names))]
+    if run is not None:
+        b_global = F.col("_ob") + F.col("_b")
+        last_unflagged = F.greatest(F.col("_mp"), F.col("_ob") + F.col("_m"))
+        out = out.withColumn(
+            run_col,
+            F.when(F.col("_f"), b_global - F.coalesce(last_unflagged, F.lit(0))).otherwise(F.lit(0)).cast("long"),
+        ).withColumn(seq_col, b_global.cast("long"))
+        temps += ["_f", "_nb", "_b", "_m", "_ob", "_mp"]
     return out.drop(*temps)
 
 
+def running_sums(
+    df: DataFrame,
+    key: Keys,
+    order_col: str,
+    sums: dict[str, Column],
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Add one running sum per entry of ``sums`` along ``order_col`` within ``key``.
+
+    Nulls are skipped; a running sum is null until its first non-null value.
+    ``order_col`` must be a non-negative integer position.
+    """
+    return blocked_scan(df, key, order_col, sums, block_rows=block_rows)
+
+
 def breach_runs(
     df: DataFrame,
     key: Keys,
@@ -134,38 +186,6 @@ def breach_runs(
     row's run. ``seq_col`` counts flagged rows so far (inclusive), so it numbers
     the flagged rows 1, 2, ... in order. Rows not present in ``df`` do not
     break a run: filter them out first to let a run continue across them.
-
-    With B the running count of flagged rows, a flagged row's run is B minus
-    B at the last unflagged row before it, and that is a running maximum of B
-    over unflagged rows, which also composes block by block.
     """
-    key = _keys(key)
-    d = df.withColumn("_blk", _block(order_col, block_rows)).withColumn(
-        "_f", F.coalesce(flag, F.lit(False))
-    )
-    upto = (
-        Window.partitionBy(*key, "_blk")
-        .orderBy(order_col)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    d = d.withColumn("_b", F.sum(F.col("_f").cast("long")).over(upto))
-    d = d.withColumn("_m", F.max(F.when(~F.col("_f"), F.col("_b"))).over(upto))
-    blocks = d.groupBy(*key, "_blk").agg(
-        F.sum(F.col("_f").cast("long")).alias("_bt"),
-        F.max(F.when(~F.col("_f"), F.col("_b"))).alias("_mb"),
-    )
-    earlier = Window.partitionBy(*key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_ob", F.coalesce(F.sum("_bt").over(earlier), F.lit(0)))
-    blocks = blocks.withColumn("_mg", F.col("_ob") + F.col("_mb"))
-    blocks = blocks.select(*key, "_blk", "_ob", F.max("_mg").over(earlier).alias("_mp"))
-    out = d.join(blocks, [*key, "_blk"], "left")
-    b_global = F.col("_ob") + F.col("_b")
-    last_unflagged = F.greatest(F.col("_mp"), F.col("_ob") + F.col("_m"))
-    return (
-        out.withColumn(
-            run_col,
-            F.when(F.col("_f"), b_global - F.coalesce(last_unflagged, F.lit(0))).otherwise(F.lit(0)).cast("long"),
-        )
-        .withColumn(seq_col, b_global.cast("long"))
-        .drop("_blk", "_f", "_b", "_m", "_ob", "_mp")
-    )
+    return blocked_scan(df, key, order_col, {}, run=(flag, F.lit(True)), run_col=run_col, seq_col=seq_col,
+                        block_rows=block_rows)

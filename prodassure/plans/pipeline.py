@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from prodassure.operators.cleaning import clean_returns
 from prodassure.operators.decline import fit_exponential, fit_loglinear, fit_points, unit_list
-from prodassure.operators.governance import governance_log
-from prodassure.operators.reconcile import fiscal_impact, reconcile
+from prodassure.operators.governance import flags_from_runs
+from prodassure.operators.reconcile import audited_fiscal, reconcile
 from prodassure.operators.summary import fiscal_summary
 from prodassure.operators.timeaxis import time_index
 from prodassure.params import AssuranceParams
@@ -63,14 +63,25 @@ class AssuranceTables:
         self.recon = reconcile(self.indexed, self.model, carry=carry)
 
     @cached_property
+    def audited(self) -> DataFrame:
+        """Monthly fiscal table with breach flags and runs (written)."""
+        table = audited_fiscal(self.recon, self.params.price_per_boe, self.params.threshold_pct)
+        return write_and_read(table, f"{self.folder}/fiscal")
+
+    @property
     def fiscal(self) -> DataFrame:
-        """Monthly fiscal table (written)."""
-        return write_and_read(fiscal_impact(self.recon, self.params.price_per_boe), f"{self.folder}/fiscal")
+        """Monthly fiscal table."""
+        return self.audited.drop("is_breach", "run_length", "breach_seq")
+
+    @property
+    def runs(self) -> DataFrame:
+        """Producing months with ``is_breach``, ``run_length`` and ``breach_seq``."""
+        return self.audited.where(~F.col("is_shut_in"))
 
     @cached_property
     def flags(self) -> DataFrame:
         """Governance flag log (written)."""
-        log = governance_log(self.fiscal, self.params.threshold_pct, as_of=self.stamp)
+        log = flags_from_runs(self.audited, self.params.threshold_pct, as_of=self.stamp)
         return write_and_read(log, f"{self.folder}/flags")
 
     @cached_property
