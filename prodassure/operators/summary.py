@@ -124,9 +124,9 @@ def price_sensitivity(recon: DataFrame, model: DataFrame, prices: DataFrame) ->
     )
 
 
-def _grid(spark: SparkSession, start: float, stop: float, step: float, name: str) -> DataFrame:
+def _grid_values(start: float, stop: float, step: float) -> list[float]:
     n = int(round((stop - start) / step)) + 1
-    return spark.range(n).select((F.lit(start) + F.col("id").cast("double") * F.lit(step)).alias(name))
+    return [start + i * step for i in range(n)]
 
 
 def price_threshold_grid(
@@ -140,23 +140,22 @@ def price_threshold_grid(
 
     The total does not depend on the threshold (price times summed producing
     variance) and the flag counts do not depend on the price, so each is
-    computed along its own axis and the two are crossed per unit.
+    computed along its own axis; the grid values are expanded per unit from
+    literal arrays.
     """
-    spark = recon.sparkSession
-    if prices is None:
-        price_df = _grid(spark, GRID_PRICE_START, GRID_PRICE_STOP, GRID_PRICE_STEP, "price_per_barrel_gbp")
-    else:
-        price_df = spark.createDataFrame([(float(p),) for p in prices], "price_per_barrel_gbp double")
-    if thresholds is None:
-        thr_df = _grid(spark, GRID_THRESHOLD_START, GRID_THRESHOLD_STOP, GRID_THRESHOLD_STEP, "threshold_pct")
-    else:
-        thr_df = spark.createDataFrame([(float(t),) for t in thresholds], "threshold_pct double")
-
+    price_values = list(prices) if prices is not None else _grid_values(GRID_PRICE_START, GRID_PRICE_STOP, GRID_PRICE_STEP)
+    thr_values = (
+        list(thresholds) if thresholds is not None
+        else _grid_values(GRID_THRESHOLD_START, GRID_THRESHOLD_STOP, GRID_THRESHOLD_STEP)
+    )
     v = producing_variance(recon, model)
-    counts = threshold_flag_counts(fiscal, thr_df)
-    unit_thr = v.select("unit_key").crossJoin(F.broadcast(thr_df))
-    unit_thr = unit_thr.join(counts, ["unit_key", "threshold_pct"], "left")
-    out = unit_thr.join(v, "unit_key").crossJoin(F.broadcast(price_df))
+    counts = threshold_flag_counts(fiscal, thr_values)
+    per_threshold = v.select(
+        "unit_key", "variance_sum", F.explode(F.array(*[F.lit(float(x)) for x in thr_values])).alias("threshold_pct")
+    ).join(counts, ["unit_key", "threshold_pct"], "left")
+    out = per_threshold.select(
+        "*", F.explode(F.array(*[F.lit(float(p)) for p in price_values])).alias("price_per_barrel_gbp")
+    )
     return out.select(
         "unit_key",
         "price_per_barrel_gbp",
@@ -167,8 +166,8 @@ def price_threshold_grid(
     )
 
 
-def threshold_flag_counts(fiscal: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Flags and HIGH flags per unit at every threshold of ``thresholds`` (column ``threshold_pct``).
+def threshold_flag_counts(fiscal: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """Flags and HIGH flags per unit at every threshold in ``thresholds``.
 
     At threshold x a producing month is flagged when its absolute variance
     exceeds x, and it is HIGH when it and the two producing months before it
@@ -188,7 +187,7 @@ def threshold_flag_counts(fiscal: DataFrame, thresholds: DataFrame) -> DataFrame
     joined = seq.join(prev1, ["unit_key", "p"], "left").join(prev2, ["unit_key", "p"], "left")
     m3 = F.least(F.col("a"), F.coalesce(F.col("a1"), none), F.coalesce(F.col("a2"), none))
     joined = joined.withColumn("m3", m3)
-    values = [r[0] for r in thresholds.select("threshold_pct").distinct().collect()]
+    values = sorted({float(x) for x in thresholds})
     aggs = []
     for i, x in enumerate(values):
         aggs.append(F.count(F.when(F.col("a") > F.lit(x), F.lit(1))).alias(f"f{i}"))
