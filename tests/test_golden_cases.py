@@ -130,6 +130,18 @@ def test_nonlinear_fit_cases(spark, scratch, distributed):
     assert close(noisy.var_qi, 404.189966) and close(noisy.cov_qi_di, 0.11059307) and close(noisy.var_di, 5.8147187e-5)
 
 
+def test_large_units_take_the_distributed_fit(spark, scratch):
+    pts = _points(spark)
+    routed = {r.unit_key: r for r in fit_exponential(pts, folder=f"{scratch}/r", local_max_points=5).collect()}
+    local = {r.unit_key: r for r in fit_exponential(pts, folder=f"{scratch}/l").collect()}
+    assert set(routed) == set(local)
+    for key, row in local.items():
+        other = routed[key]
+        assert row.fit_status == other.fit_status and row.n_obs == other.n_obs
+        if row.qi is not None:
+            assert close(row.qi, other.qi, 1e-9) and close(row.di, other.di, 1e-9)
+
+
 def test_loglinear_fit_and_warm_start(spark):
     pts = _points(spark)
     units = spark.createDataFrame([(k,) for k in FIT_CASES], "unit_key string")

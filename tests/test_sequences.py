@@ -42,6 +42,10 @@ def test_positions_follow_the_order(spark, scratch, partitions):
     for key in {r[0] for r in rows}:
         ordered = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[4]))
         assert [got[(key, r[4])] for r in ordered] == list(range(len(ordered)))
+    if partitions == 8:
+        # The hot key holds most rows; the range partitioning spreads it over several tasks.
+        written = spark.read.parquet(f"{scratch}/p{partitions}/rows")
+        assert written.where(F.col("k") == "HOT").select("_part").distinct().count() >= 4
 
 
 @settings(max_examples=5, deadline=None)
