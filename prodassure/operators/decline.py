@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from prodassure.operators.sizing import MAX_BROADCAST_BYTES, estimated_row_bytes, fits_broadcast
 from prodassure.operators.timeaxis import INDEXED_RETURNS_SQL
+from prodassure.operators.unit_batches import per_unit_rows, whole_unit_frames
 from prodassure.params import (
     DECLINE_LOWER_BOUND,
     DECLINE_UPPER_BOUND,
@@ -463,41 +464,15 @@ def _fit_arrays(key: str, t: np.ndarray, q: np.ndarray, min_points: int) -> tupl
 
 def _fit_units(pdf: pd.DataFrame, min_points: int) -> pd.DataFrame:
     """Model rows of every unit in ``pdf``, whose rows are grouped by unit (sorted by key)."""
-    keys = pdf["unit_key"].to_numpy()
-    t = pdf["t"].to_numpy(dtype=float)
-    q = pdf["q"].to_numpy(dtype=float)
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    ends = np.r_[starts[1:], len(keys)]
-    rows = [_fit_arrays(keys[i], t[i:j], q[i:j], min_points) for i, j in zip(starts, ends)]
-    return pd.DataFrame.from_records(rows, columns=list(_MODEL_FIELDS))
+    return pd.concat(list(_fit_sorted_partition(iter([pdf]), min_points)), ignore_index=True)
 
 
 def _fit_sorted_partition(batches, min_points: int):
-    """Fit the units of one partition whose rows arrive sorted by unit, batch by batch.
+    """Fit the units of one partition whose rows arrive sorted by unit, batch by batch."""
+    def fit(key, t, q):
+        return _fit_arrays(key, t, q, min_points)
 
-    A unit may span Arrow batches: its pieces are held until the next unit
-    starts, so memory stays bounded by the largest unit plus one batch.
-    """
-    pending: list[pd.DataFrame] = []
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        keys = pdf["unit_key"].to_numpy()
-        last = keys[-1]
-        first_last = int(np.flatnonzero(keys == last)[0])
-        if first_last > 0:
-            head = pdf.iloc[:first_last]
-            if pending and pending[-1]["unit_key"].iloc[-1] != head["unit_key"].iloc[0]:
-                yield _fit_units(pd.concat(pending), min_points)
-                pending = []
-            yield _fit_units(pd.concat(pending + [head]) if pending else head, min_points)
-            pending = []
-        if pending and pending[-1]["unit_key"].iloc[-1] != last:
-            yield _fit_units(pd.concat(pending), min_points)
-            pending = []
-        pending.append(pdf.iloc[first_last:])
-    if pending:
-        yield _fit_units(pd.concat(pending), min_points)
+    return per_unit_rows(whole_unit_frames(batches), fit, list(_MODEL_FIELDS))
 
 
 def fit_exponential(

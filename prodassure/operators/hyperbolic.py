@@ -6,17 +6,22 @@ error is ``sum(q^2) - sum(q*f)^2 / sum(f*f)``. The search over (log di, b) is
 coarse-to-fine: a grid over the whole box, then rounds of a 5 x 5 grid
 around the best point with halving steps. As in the exponential fit, each
 round is one distributed aggregation over all fit points of all units, so a
-unit with many points is spread over all tasks.
+unit with many points is spread over all tasks. Units of bounded size run
+the same search vectorised in NumPy inside one task.
 """
 
 from __future__ import annotations
 
+import sys
 from typing import Optional
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prodassure.operators.sizing import fits_broadcast
+from prodassure.operators.unit_batches import per_unit_rows, whole_unit_frames
 from prodassure.params import MIN_FIT_POINTS
 from prodassure.sources.workspace import new_run_folder, write_and_read
 
@@ -61,14 +66,111 @@ def _best(points: DataFrame, state: DataFrame, small: bool) -> DataFrame:
     return best.select("uid", F.col("c.l").alias("l"), F.col("c.b").alias("b"))
 
 
+# Per-unit fits run in Python workers that need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Units with at most this many points are fitted inside one task.
+LOCAL_FIT_MAX_POINTS = 1_000_000
+
+_MODEL_SCHEMA = "unit_key string, n_obs long, qi double, di double, b double, sse double, fit_status string"
+_FIELDS = ("unit_key", "n_obs", "qi", "di", "b", "sse", "fit_status")
+
+
+def _grid_points(l0: float, b0: float, dl: float, db: float, n_l: int, n_b: int) -> np.ndarray:
+    ls = np.clip(l0 + dl * np.arange(n_l), LOG_DI_MIN, LOG_DI_MAX)
+    bs = np.clip(b0 + db * np.arange(n_b), B_MIN, B_MAX)
+    return np.array([(x, y) for x in ls for y in bs])
+
+
+def _best_local(t: np.ndarray, q: np.ndarray, cands: np.ndarray) -> tuple[float, float]:
+    di = 10.0 ** cands[:, 0]
+    b = cands[:, 1]
+    f = (1.0 + np.outer(t, b * di)) ** (-1.0 / b)
+    qf = (q[:, None] * f).sum(axis=0)
+    ff = (f * f).sum(axis=0)
+    i = int(np.argmin(-(qf * qf) / ff))
+    return float(cands[i, 0]), float(cands[i, 1])
+
+
+def _fit_unit_local(key, t: np.ndarray, q: np.ndarray, min_points: int, rounds: int) -> tuple:
+    n = len(t)
+    if n < min_points:
+        return (key, n, None, None, None, None, "insufficient_data")
+    dl = (LOG_DI_MAX - LOG_DI_MIN) / (COARSE_LOG_DI - 1)
+    db = (B_MAX - B_MIN) / (COARSE_B - 1)
+    l, b = _best_local(t, q, _grid_points(LOG_DI_MIN, B_MIN, dl, db, COARSE_LOG_DI, COARSE_B))
+    for _ in range(rounds):
+        dl, db = dl / 2, db / 2
+        l, b = _best_local(t, q, _grid_points(l - 2 * dl, b - 2 * db, dl, db, 5, 5))
+    di = 10.0**l
+    f = (1.0 + b * di * t) ** (-1.0 / b)
+    qi = float((q * f).sum() / (f * f).sum())
+    sse = float(((q - qi * f) ** 2).sum())
+    return (key, n, qi, di, b, sse, "ok")
+
+
+def _fit_partition(batches, min_points: int, rounds: int):
+    """Fit the units of one partition whose rows arrive sorted by unit, batch by batch."""
+    def fit(key, t, q):
+        return _fit_unit_local(key, t, q, min_points, rounds)
+
+    return per_unit_rows(whole_unit_frames(batches), fit, list(_FIELDS))
+
+
 def fit_hyperbolic(
     points: DataFrame,
     units: DataFrame,
     min_points: int = MIN_FIT_POINTS,
     rounds: int = REFINE_ROUNDS,
     folder: Optional[str] = None,
+    local_max_points: int = LOCAL_FIT_MAX_POINTS,
+) -> DataFrame:
+    """Hyperbolic decline per unit: ``unit_key, n_obs, qi, di, b, sse, fit_status``.
+
+    Units with at most ``local_max_points`` points are searched inside one
+    task (points hash-partitioned and sorted by unit); larger units take the
+    distributed rounds of ``fit_hyperbolic_distributed``.
+    """
+    spark = points.sparkSession
+    folder = folder or new_run_folder(spark, "hyperbolic-fit")
+    counts = write_and_read(points.groupBy("unit_key").agg(F.count(F.lit(1)).alias("_n")), f"{folder}/counts")
+    largest = counts.agg(F.max("_n")).first()[0] or 0
+    routed = points.join(F.broadcast(counts) if fits_broadcast(counts) else counts, "unit_key")
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    local = (
+        routed.where(F.col("_n") <= F.lit(local_max_points))
+        .select("unit_key", "t", "q")
+        .repartition(n_tasks, "unit_key")
+        .sortWithinPartitions("unit_key")
+        .mapInPandas(lambda it: _fit_partition(it, min_points, rounds), schema=_MODEL_SCHEMA)
+    )
+    if largest > local_max_points:
+        big = routed.where(F.col("_n") > F.lit(local_max_points)).select("unit_key", "t", "q")
+        large_units = counts.where(F.col("_n") > F.lit(local_max_points)).select("unit_key")
+        local = local.unionByName(
+            fit_hyperbolic_distributed(big, large_units, min_points, rounds, f"{folder}/distributed")
+            .where(F.col("qi").isNotNull())
+        )
+    out = units.select("unit_key").join(counts, "unit_key", "left").join(local.drop("n_obs"), "unit_key", "left")
+    return out.select(
+        "unit_key",
+        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n_obs"),
+        "qi",
+        "di",
+        "b",
+        "sse",
+        F.coalesce(F.col("fit_status"), F.lit("insufficient_data")).alias("fit_status"),
+    )
+
+
+def fit_hyperbolic_distributed(
+    points: DataFrame,
+    units: DataFrame,
+    min_points: int = MIN_FIT_POINTS,
+    rounds: int = REFINE_ROUNDS,
+    folder: Optional[str] = None,
 ) -> DataFrame:
-    """Hyperbolic decline per unit: ``unit_key, n_obs, qi, di, b, sse, fit_status``."""
+    """Hyperbolic decline per unit, every search round a distributed aggregation."""
     spark = points.sparkSession
     folder = folder or new_run_folder(spark, "hyperbolic-fit")
     counts = points.groupBy("unit_key").agg(F.count(F.lit(1)).alias("n_obs"))
