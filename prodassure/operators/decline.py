@@ -475,6 +475,13 @@ def _fit_sorted_partition(batches, min_points: int):
     return per_unit_rows(whole_unit_frames(batches), fit, list(_MODEL_FIELDS))
 
 
+def python_tasks(spark, rows: int, rows_per_task: int = 200_000) -> int:
+    """Tasks for a per-unit Python stage: all cores, more for large inputs, at most the shuffle setting."""
+    cores = spark.sparkContext.defaultParallelism
+    cap = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, min(cap, max(cores, -(-rows // rows_per_task))))
+
+
 def fit_exponential(
     points: DataFrame,
     units: Optional[DataFrame] = None,
@@ -502,14 +509,16 @@ def fit_exponential(
     spark = points.sparkSession
     folder = folder or new_run_folder(spark, "decline-fit")
     counts = write_and_read(points.groupBy("unit_key").agg(F.count(F.lit(1)).alias("_n")), f"{folder}/counts")
-    stats = counts.agg(F.count(F.lit(1)).alias("units"), F.max("_n").alias("largest")).first()
+    stats = counts.agg(
+        F.count(F.lit(1)).alias("units"), F.max("_n").alias("largest"), F.sum("_n").alias("points")
+    ).first()
     small = (stats["units"] or 0) * estimated_row_bytes(counts) <= MAX_BROADCAST_BYTES
     has_large = (stats["largest"] or 0) > local_max_points
     routed = points.join(F.broadcast(counts) if small else counts, "unit_key")
 
-    # An explicit partition count: adaptive execution would otherwise coalesce this
-    # small shuffle into a single Python worker.
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # An explicit partition count (adaptive execution would otherwise coalesce this small
+    # shuffle into a single Python worker), sized by the points up to the shuffle setting.
+    n_tasks = python_tasks(spark, stats["points"] or 0)
     local_points = (
         routed.where(F.col("_n") <= F.lit(local_max_points))
         .select("unit_key", "t", "q")

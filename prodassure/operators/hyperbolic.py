@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prodassure.operators.decline import python_tasks
 from prodassure.operators.sizing import fits_broadcast
 from prodassure.operators.unit_batches import per_unit_rows, whole_unit_frames
 from prodassure.params import MIN_FIT_POINTS
@@ -134,9 +135,10 @@ def fit_hyperbolic(
     spark = points.sparkSession
     folder = folder or new_run_folder(spark, "hyperbolic-fit")
     counts = write_and_read(points.groupBy("unit_key").agg(F.count(F.lit(1)).alias("_n")), f"{folder}/counts")
-    largest = counts.agg(F.max("_n")).first()[0] or 0
+    stats = counts.agg(F.max("_n").alias("largest"), F.sum("_n").alias("points")).first()
+    largest = stats["largest"] or 0
     routed = points.join(F.broadcast(counts) if fits_broadcast(counts) else counts, "unit_key")
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = python_tasks(spark, stats["points"] or 0, rows_per_task=50_000)
     local = (
         routed.where(F.col("_n") <= F.lit(local_max_points))
         .select("unit_key", "t", "q")

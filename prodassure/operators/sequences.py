@@ -42,10 +42,12 @@ def positions_within(
     which fixes the partition-local sequence numbers.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = [F.col(key).asc(), *order]
+    # Without a fixed count, adaptive execution sizes the range partitions; coalescing keeps
+    # them contiguous, so partition ids still follow the order.
+    ranged = df.repartitionByRange(num_partitions, *ordering) if num_partitions else df.repartitionByRange(*ordering)
     numbered = (
-        df.repartitionByRange(n, *ordering)
+        ranged
         .sortWithinPartitions(*ordering)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
