@@ -1,7 +1,7 @@
 """The current-return table: one row per unit and month, the latest submission winning.
 
-The table is a folder of numbered versions. A merge reads the newest
-committed version, unions the new batch, keeps the latest row of every
+The table is a folder of numbered, write-once versions. A merge reads the
+newest committed version, unions the new batch, keeps the latest row of every
 (unit, month) key and the distinct objectids seen for it, and writes the
 next version; a marker file commits it. Merging is idempotent: a batch id at
 or below the committed version is skipped (a re-run after a failure), and
@@ -65,9 +65,10 @@ class LatestReturnsTable:
         else:
             rows = self.table.read(spark, "rows").select(*LATEST_COLUMNS).unionByName(batch)
             ids = self.table.read(spark, "ids").unionByName(batch_ids)
-        ids = self.table.write_part(ids.distinct(), batch_id, "ids")
-        self.table.write_part(latest_per_unit_month(rows, ids), batch_id, "rows")
-        self.table.commit(spark, batch_id)
+        attempt = self.table.begin(batch_id)
+        ids = self.table.write_part(ids.distinct(), attempt, "ids")
+        self.table.write_part(latest_per_unit_month(rows, ids), attempt, "rows")
+        self.table.commit(spark, attempt)
         return True
 
 

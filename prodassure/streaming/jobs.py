@@ -5,7 +5,8 @@ table file is read once), processes every micro-batch with ``foreachBatch``
 and keeps its progress in a checkpoint folder, so a stopped job resumes where
 it left off. Results that a later return can change (a refit rewrites a
 unit's past flags) are replaced per unit in a versioned table rather than
-appended; every write is keyed by the batch id, so a re-run batch lands once.
+appended; every write is keyed by the batch id and written once, so a re-run
+batch lands once and nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from prodassure.plans.pipeline import assurance_summary, assurance_tables
 from prodassure.sources import return_files as rf
 from prodassure.sources.tables import PRODUCTION_RETURNS, RAW_RETURN_COLUMNS, RETURN_FILES, table_path
 from prodassure.sources.workspace import new_run_folder
-from prodassure.streaming.tables import VersionedTable
+from prodassure.streaming.tables import BatchStore, VersionedTable
 
 
 def _source(spark: SparkSession, path: str, max_files: Optional[int]) -> DataFrame:
@@ -98,25 +99,26 @@ class UnitRefresh:
     def __init__(self, state: str, compute: Callable[[DataFrame, str], DataFrame]):
         self.state = state.rstrip("/")
         self.compute = compute
+        self.received = BatchStore(f"{self.state}/received")
         self.result = VersionedTable(f"{self.state}/result")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if self.result.is_done(spark, batch_id):
             return
-        received = f"{self.state}/received/batch={batch_id}"
-        batch.select(*RAW_RETURN_COLUMNS).write.mode("overwrite").parquet(received)
-        touched = clean_returns(spark.read.parquet(received)).select("unit_key").distinct()
-        history = clean_returns(spark.read.parquet(f"{self.state}/received").select(*RAW_RETURN_COLUMNS))
+        self.received.write(batch.select(*RAW_RETURN_COLUMNS), batch_id)
+        touched = clean_returns(self.received.read(spark, batch_id)).select("unit_key").distinct()
+        history = clean_returns(self.received.read_all(spark).select(*RAW_RETURN_COLUMNS))
         raw_touched = history.join(touched, "unit_key", "left_semi").select(*RAW_RETURN_COLUMNS)
-        fresh = self.compute(raw_touched, f"{self.state}/work/batch={batch_id}")
+        attempt = self.result.begin(batch_id)
+        fresh = self.compute(raw_touched, f"{attempt}/work")
         current = self.result.committed_version(spark)
         if current is None:
             rows = fresh
         else:
             rows = self.result.read(spark).join(touched, "unit_key", "left_anti").unionByName(fresh)
-        self.result.write_part(rows, batch_id)
-        self.result.commit(spark, batch_id)
+        self.result.write_part(rows, attempt)
+        self.result.commit(spark, attempt)
 
 
 def _refresh(spark: SparkSession, source: str, state: str, compute, max_files: Optional[int]) -> DataFrame:
@@ -179,9 +181,11 @@ def stream_monthly_arrivals_from(
     counts = arrivals_by_month(clean_returns(_source(spark, source, max_files).select(*RAW_RETURN_COLUMNS)), lag_days)
 
     def handle(snapshot: DataFrame, batch_id: int) -> None:
-        if not table.is_done(snapshot.sparkSession, batch_id):
-            table.write_part(snapshot, batch_id)
-            table.commit(snapshot.sparkSession, batch_id)
+        spark = snapshot.sparkSession
+        if not table.is_done(spark, batch_id):
+            attempt = table.begin(batch_id)
+            table.write_part(snapshot, attempt)
+            table.commit(spark, attempt)
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -205,16 +209,15 @@ def stream_return_files_ingest_from(
     spark: SparkSession, source: str, state: str, max_files: Optional[int] = None
 ) -> DataFrame:
     """Ingest delivered CSV files continuously; rows, rejected files and bad lines per batch."""
+    stores = {name: BatchStore(f"{state}/{name}") for name in ("raw_returns", "rejected_files", "bad_lines")}
+
     def handle(files: DataFrame, batch_id: int) -> None:
-        for name, df in (
-            ("raw_returns", rf.ingest_return_files(files)),
-            ("rejected_files", rf.rejected_files(files)),
-            ("bad_lines", rf.bad_lines(files)),
-        ):
-            df.write.mode("overwrite").parquet(f"{state}/{name}/batch={batch_id}")
+        stores["raw_returns"].write(rf.ingest_return_files(files), batch_id)
+        stores["rejected_files"].write(rf.rejected_files(files), batch_id)
+        stores["bad_lines"].write(rf.bad_lines(files), batch_id)
 
     run_stream(_source(spark, source, max_files), handle, f"{state}/checkpoint")
-    return spark.read.parquet(f"{state}/raw_returns").drop("batch")
+    return stores["raw_returns"].read_all(spark)
 
 
 def stream_return_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
