@@ -258,3 +258,82 @@ def test_backtest(spark, small_dir, reference):
             act = test.total_boe.to_numpy(float)
             assert _close(r.mape_pct, float(np.mean(np.abs(act - fc) / act * 100)), 1e-6)
             assert _close(r.bias_boe, float(np.mean(act - fc)), 1e-6)
+
+
+def test_report_texts(spark, small_dir, reference):
+    _, _, _, flag_rows = reference
+    report = {(r.unit_key, r.flag_id): r for r in jobs.governance_report(spark, small_dir).collect()}
+    assert len(report) == len(flag_rows)
+    for f in flag_rows:
+        r = report[(f[0], f[1])]
+        assert r.actual_text == f"{f[3]:,.0f}" and r.forecast_text == f"{f[4]:,.0f}"
+        assert r.variance_text == f"{f[6]:+.1f}%" and r.exposure_text == f"£{abs(f[7]):,.0f}"
+    summary = {r.unit_key: r for r in jobs.fiscal_summary(spark, small_dir).collect()}
+    for r in jobs.kpi_report(spark, small_dir).collect():
+        s = summary[r.unit_key]
+        x, v = s.total_revenue_at_risk_gbp, s.total_variance_boe
+        assert r.risk_text == (f"£{abs(x) / 1e6:.2f}M" if abs(x) >= 1e6 else f"£{abs(x):,.0f}")
+        assert r.risk_direction == ("Under-recovery" if x < 0 else "Over-recovery")
+        assert r.variance_text == f"{v:+,.0f} BOE"
+        n, h = len(s.governance_flags), sum(f.severity == "HIGH" for f in s.governance_flags)
+        assert (r.flag_count, r.high_count) == (n, h)
+        assert r.flag_status == ("negative" if h else "positive" if n == 0 else "neutral")
+    for r in jobs.sensitivity_report(spark, small_dir).collect():
+        assert r.price_label.startswith("£") and r.price_label.endswith("/bbl")
+
+
+def test_rollups_by_type_and_area(spark, small_dir, reference):
+    ix, _, fis, flag_rows = reference
+    fis = fis.assign(type_key=ix.reporting_unit_type.map(
+        lambda t: "" if t is None else t.strip().upper()).to_numpy())
+    by_type = {r.type_key: r for r in jobs.exposure_by_unit_type(spark, small_dir).collect()}
+    for key, g in fis.groupby("type_key"):
+        r = by_type[key]
+        assert (r.rows, r.units, r.shut_in_rows) == (len(g), g.unit_key.nunique(), int(g.is_shut_in.sum()))
+        assert _close(r.total_exposure_gbp, g.revenue_exposure_gbp.sum(min_count=1), 1e-9)
+    rollup = jobs.area_operator_rollup(spark, small_dir).collect()
+    assert sum(r.units for r in rollup) == fis.unit_key.nunique()
+    assert sum(r.flag_count for r in rollup) == len(flag_rows)
+    assert _close(sum(r.total_exposure_gbp or 0.0 for r in rollup), fis.revenue_exposure_gbp.sum(), 1e-9)
+
+
+def test_browser_run(spark, small_dir, reference):
+    ix, _, _, _ = reference
+    got = {r.unit_key: r for r in jobs.browser_assurance_run(spark, small_dir).collect()}
+    for key, g in ix.groupby("unit_key"):
+        pts = g[g.total_boe.notna() & (g.total_boe > 0)]
+        if len(pts) >= 3:
+            y = np.log(pts.total_boe.to_numpy(float) + 1)
+            t = pts.t_month.to_numpy(float)
+            di = max(0.001, -np.polyfit(t, y, 1)[0])
+            qi = math.exp(y.mean() + di * t.mean())
+        else:
+            qi, di = 100000.0, 0.03
+        r = got[key]
+        assert _close(r.qi, qi, 1e-7) and _close(r.di, di, 1e-7)
+        fc = qi * np.exp(-di * g.t_month.to_numpy(float))
+        act = g.total_boe.to_numpy(float)
+        var = act - fc
+        shut = g.is_shut_in.to_numpy(bool)
+        dated = ~np.isnan(act)
+        pct = np.where(fc > 0, var / fc * 100, 0.0)
+        prod = ~shut & dated
+        assert _close(r.total_variance_boe, float(var[prod].sum()) if prod.any() else None, 1e-9)
+        assert r.flag_count == int((np.abs(pct[prod]) > 15).sum())
+        assert r.high_flag_count == int((np.abs(pct[prod]) > 25).sum())
+
+
+def test_hyperbolic_recovers_an_exact_curve(spark, scratch):
+    from prodassure.operators.hyperbolic import fit_hyperbolic
+
+    # Made-up exact curves whose parameters lie on the search grid.
+    t = np.arange(60.0)
+    curves = {"A": (5000.0, 10 ** -1.5, 0.62), "B": (800.0, 10 ** -2.0, 0.24)}
+    rows = [(k, float(x), float(qi / (1 + b * di * x) ** (1 / b))) for k, (qi, di, b) in curves.items() for x in t]
+    pts = spark.createDataFrame(rows, "unit_key string, t double, q double")
+    units = spark.createDataFrame([("A",), ("B",), ("C",)], "unit_key string")
+    got = {r.unit_key: r for r in fit_hyperbolic(pts, units, folder=f"{scratch}/h").collect()}
+    for k, (qi, di, b) in curves.items():
+        assert abs(got[k].qi - qi) / qi < 1e-3 and abs(math.log10(got[k].di) - math.log10(di)) < 1e-2
+        assert abs(got[k].b - b) < 2e-2
+    assert got["C"].fit_status == "insufficient_data"
