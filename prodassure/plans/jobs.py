@@ -596,8 +596,8 @@ def exposure_by_unit_type(spark: SparkSession, data_dir: str, price: float = DEF
 
 
 def browser_assurance_run(spark: SparkSession, data_dir: str, price: float = DEFAULT_PRICE_GBP) -> DataFrame:
-    ix, _ = _indexed(spark, data_dir, "browser-assurance-run")
-    return browser_assurance(ix, loglinear_model(ix), price)
+    ix, folder = _indexed(spark, data_dir, "browser-assurance-run")
+    return browser_assurance(ix, write_and_read(loglinear_model(ix), f"{folder}/model"), price)
 
 
 def browser_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -620,8 +620,8 @@ def browser_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_revenue_at_risk(spark: SparkSession, data_dir: str, price: float = DEFAULT_PRICE_GBP) -> DataFrame:
     """Each unit's net revenue at risk at one price, with the log-linear decline fit."""
-    ix, _ = _indexed(spark, data_dir, "net-revenue-at-risk")
-    return net_revenue_op(ix, loglinear_model(ix), price)
+    ix, folder = _indexed(spark, data_dir, "net-revenue-at-risk")
+    return net_revenue_op(ix, write_and_read(loglinear_model(ix), f"{folder}/model"), price)
 
 
 def hyperbolic_decline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
