@@ -114,3 +114,10 @@ class Rows:
     @property
     def values(self) -> np.ndarray:
         return self._store[: self.size]
+
+
+def gathered(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """The pieces ``which`` of ``flat`` one after another; piece i has ``lengths[i]`` items from ``starts[i]``."""
+    sizes = lengths[which]
+    ends = np.cumsum(sizes)
+    return flat[np.repeat(starts[which] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
