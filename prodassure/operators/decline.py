@@ -12,7 +12,7 @@ decline, driven by the sign of
 
 which is positive exactly where the squared error still falls as ``d`` grows.
 The search starts at the log-linear warm start and walks downhill: one round
-evaluates ``g`` at doubling steps on both sides to bracket the first sign
+evaluates ``g`` at small steps on both sides to bracket the first sign
 change, later rounds evaluate a grid inside the bracket, and the root is
 interpolated in the final bracket. Every round is one distributed
 aggregation over all fit points of all units: each point adds its terms for
@@ -24,9 +24,9 @@ search state is a small table, checkpointed every round.
 
 from __future__ import annotations
 
-from typing import Optional
-
 import sys
+from collections.abc import Iterator
+from typing import Optional
 
 import numpy as np
 import pandas as pd
@@ -49,11 +49,12 @@ from prodassure.params import (
 )
 from prodassure.sources.workspace import new_run_folder, write_and_read
 
-# Bracketing round: steps of d0/256 * 2^k on each side of the start d0. With
-# d0 >= 0.005 the upper bound 1 is reached within 17 steps and 0 within 9.
-FIRST_STEP_FRACTION = 1.0 / 256.0
-UP_STEPS = 17
-DOWN_STEPS = 9
+# The walk from the start d0: upwards each step is 2 % longer than the last
+# position, downwards 1/64 of d0, so that it stops at the first minimum. With
+# d0 >= 0.005 the upper bound 1 is reached within 268 steps, and 0 after 64.
+UP_RATIO = 1.02
+UP_STEPS = 268
+DOWN_STEPS = 64
 # Refinement rounds: interior grid points per round; guards sit this fraction
 # of the Newton step either side of the Newton point; a bracket narrower than
 # CONVERGED_WIDTH (relative) is final.
@@ -143,25 +144,26 @@ def _at(arr: Column, idx: Column) -> Column:
     return F.when(idx >= 0, F.try_element_at(arr, (idx + F.lit(1)).cast("int")))
 
 
-def _steps(first: Column, count: int, up: bool) -> Column:
-    bound = F.lit(DECLINE_UPPER_BOUND if up else DECLINE_LOWER_BOUND)
-    seq = F.sequence(F.lit(0), F.lit(count - 1))
+def _steps(count: int, up: bool) -> Column:
+    """Positions of the walk from d0; see ``_walk`` for the same steps in NumPy."""
+    seq = F.sequence(F.lit(1), F.lit(count))
     if up:
-        return F.transform(seq, lambda k: F.least(F.col("d0") + first * F.pow(F.lit(2.0), k), bound))
-    return F.transform(seq, lambda k: F.greatest(F.col("d0") - first * F.pow(F.lit(2.0), k), bound))
+        return F.transform(seq, lambda k: F.least(F.col("d0") * F.pow(F.lit(UP_RATIO), k), F.lit(DECLINE_UPPER_BOUND)))
+    return F.transform(
+        seq, lambda k: F.greatest(F.col("d0") * (F.lit(1.0) - k / F.lit(float(count))), F.lit(DECLINE_LOWER_BOUND))
+    )
 
 
 def _bracket(points: DataFrame, est: DataFrame, small: bool) -> DataFrame:
     """First round: direction of descent at the start and the first bracketing step.
 
-    Candidates are the start d0 and steps of d0/256 * 2^k up to the bound on
-    each side, so the first sign change of g in the downhill direction closes
-    the bracket.
+    Candidates are the start d0 and the walk's steps up to the bound on each
+    side, so the first sign change of g in the downhill direction closes the
+    bracket.
     """
     state = est.select("uid", F.least(F.col("di_0"), F.lit(DECLINE_UPPER_BOUND)).alias("d0"))
-    first = F.col("d0") * F.lit(FIRST_STEP_FRACTION)
     state = state.withColumn(
-        "cands", F.concat(F.array(F.col("d0")), _steps(first, UP_STEPS, True), _steps(first, DOWN_STEPS, False))
+        "cands", F.concat(F.array(F.col("d0")), _steps(UP_STEPS, True), _steps(DOWN_STEPS, False))
     )
     ev = _evaluate(points, state, small)
 
@@ -385,16 +387,20 @@ def _g(s: np.ndarray, q: np.ndarray, d: float) -> tuple[float, float]:
     return float(a * b - c * dd), float(c * b - 2.0 * a * bb + cc * dd)
 
 
+def _walk(d0: float, up: bool) -> Iterator[float]:
+    """Positions of the walk from d0 to the bound on one side."""
+    for k in range(1, (UP_STEPS if up else DOWN_STEPS) + 1):
+        yield min(d0 * UP_RATIO**k, DECLINE_UPPER_BOUND) if up else max(d0 * (1 - k / DOWN_STEPS), DECLINE_LOWER_BOUND)
+
+
 def _descend(s: np.ndarray, q: np.ndarray, d0: float) -> float:
-    """Decline reached by walking downhill from d0: doubling steps, then safeguarded Newton on g."""
+    """Decline reached by walking downhill from d0 to the first minimum, then safeguarded Newton on g."""
     g0, gp0 = _g(s, q, d0)
     if g0 == 0:
         return d0
-    step = d0 * FIRST_STEP_FRACTION
     up = g0 > 0
     prev = (d0, g0, gp0)
-    for k in range(UP_STEPS if up else DOWN_STEPS):
-        d = min(d0 + step * 2.0**k, DECLINE_UPPER_BOUND) if up else max(d0 - step * 2.0**k, DECLINE_LOWER_BOUND)
+    for d in _walk(d0, up):
         g, gp = _g(s, q, d)
         if (up and g <= 0) or (not up and g >= 0):
             lo, hi = (prev, (d, g, gp)) if up else ((d, g, gp), prev)

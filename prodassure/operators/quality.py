@@ -85,17 +85,14 @@ def unit_name_variants(clean: DataFrame) -> DataFrame:
 
 def late_returns(clean: DataFrame, lag_days: int) -> DataFrame:
     """Returns submitted more than ``lag_days`` whole days after the month they report ended."""
-    dated = clean.where(F.col("report_month").isNotNull())
-    once = dated.groupBy("objectid").agg(
-        F.first("unit_key").alias("unit_key"),
-        F.first("report_month").alias("report_month"),
-        F.first("submitted_at").alias("submitted_at"),
-    )
     month_end = epoch_micros_of_date(F.add_months(F.col("report_month"), 1))
     days = whole_days_between(F.col("submitted_at"), month_end)
-    return once.select("objectid", "unit_key", "report_month", "submitted_at", days.alias("days_after")).where(
+    # Copies of a return are equal, so the few late rows can be picked before copies are merged.
+    late = clean.where(F.col("report_month").isNotNull()).withColumn("days_after", days).where(
         F.col("days_after") > F.lit(lag_days)
     )
+    columns = ("unit_key", "report_month", "submitted_at", "days_after")
+    return late.groupBy("objectid").agg(*[F.first(c).alias(c) for c in columns])
 
 
 def shut_in_episodes(indexed: DataFrame) -> DataFrame:

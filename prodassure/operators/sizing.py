@@ -38,11 +38,10 @@ def estimated_row_bytes(df: DataFrame) -> int:
 def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Whether the counted rows of ``df`` times its estimated width stay under ``max_bytes``.
 
-    Counting runs a job (stopped once past the bound), so call this on inputs
-    that are cheap to count: written tables and small aggregates.
+    Counting runs a job, so call this on inputs that are cheap to count:
+    written tables and small aggregates.
     """
-    limit_rows = max_bytes // estimated_row_bytes(df)
-    return df.limit(limit_rows + 1).count() <= limit_rows
+    return df.count() <= max_bytes // estimated_row_bytes(df)
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -87,6 +87,7 @@ from prodassure.sources.tables import (
     PRICE_SCENARIOS,
     RETURN_FILES,
     SEA_TEMPERATURES,
+    read_optional_table,
     read_returns,
     read_table,
 )
@@ -530,8 +531,9 @@ def abs_variance_summary(spark: SparkSession, data_dir: str, price: float = DEFA
 
 
 def price_sensitivity(spark: SparkSession, data_dir: str, scenario_set: str = "base") -> DataFrame:
+    """Net revenue at risk at each price of a scenario set; at the default sweep where there is no scenario table."""
     t = _tables(spark, data_dir, "price-sensitivity")
-    prices = scenario_prices(spark, read_table(spark, data_dir, PRICE_SCENARIOS), scenario_set)
+    prices = scenario_prices(spark, read_optional_table(spark, data_dir, PRICE_SCENARIOS), scenario_set)
     return sensitivity_op(t.recon, t.model, prices)
 
 

@@ -10,6 +10,7 @@ columns that were delivered in another order.)
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +45,25 @@ def _decimal(c):
 def read_returns_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw returns from CSV files with a header line, in the raw-return column order.
 
-    Columns missing from the files (objectid, unit type, submission time) are null.
+    Each file's columns are bound by its own header, so files may order them
+    differently. Columns missing from a file (objectid, unit type, submission
+    time) are null.
     """
-    df = normalise_headers(spark.read.option("header", True).option("inferSchema", False).csv(path))
+    lines = spark.read.text(path).select(
+        "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place"))
+    headers = (
+        lines.where("file_block_start = 0").groupBy("file_path")
+        .agg(F.min_by("value", "place").alias("header"))
+        .groupBy("header").agg(F.collect_list("file_path").alias("files")).orderBy("header").collect()
+    )
+    if not headers:
+        raise ValueError(f"no CSV returns at {path}")
+    return reduce(DataFrame.unionByName, [_read_alike(spark, row["files"]) for row in headers])
+
+
+def _read_alike(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Raw returns of files that share one header line."""
+    df = normalise_headers(spark.read.option("header", True).option("inferSchema", False).csv(files))
     missing = [c for c in REQUIRED_COLUMNS if c not in df.columns]
     if missing:
         raise ValueError(f"CSV returns lack required columns {missing}")

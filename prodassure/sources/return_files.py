@@ -30,18 +30,26 @@ RAW_FILE_RETURN_COLUMNS = (
     "reporting_unit_type",
 )
 
-# Split on commas that are followed by an even number of double quotes.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma between fields while the commas within quotes are kept.
+_BETWEEN = "\x1f"
 # A decimal number, optionally signed, optionally with an exponent.
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def _fields(line: Column) -> Column:
+    """Fields of a line, split at the commas that an even number of double quotes follows."""
+    parts = F.split(line, '"', -1)
+    last = F.size(parts) - 1
+    marked = F.transform(parts, lambda part, i: F.when((last - i) % 2 == 0, F.translate(part, ",", _BETWEEN)).otherwise(part))
+    return F.split(F.array_join(marked, '"'), _BETWEEN, -1)
+
+
 def _unquote_all(arr: Column) -> Column:
     """Field values: a double-quoted field loses its outer quotes, and doubled quotes become one."""
     return F.transform(
         arr,
         lambda f: F.when(
-            f.rlike(r'^"(.|\n)*"$') & (F.length(f) >= 2),
+            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
             F.regexp_replace(F.regexp_replace(f, r'^"|"$', ""), '""', '"'),
         ).otherwise(f),
     )
@@ -62,7 +70,7 @@ def _lines(content: Column) -> Column:
 def _header(content: Column) -> Column:
     """Normalised header names, from the file's first line only."""
     first = F.regexp_replace(F.substring_index(content, "\n", 1), "^\ufeff|\r$", "")
-    return F.transform(_unquote_all(F.split(first, _FIELD_SPLIT, -1)), normalise_header)
+    return F.transform(_unquote_all(_fields(first)), normalise_header)
 
 
 def _with_lines(files: DataFrame) -> DataFrame:
@@ -102,7 +110,7 @@ def data_lines(files: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         "header",
-        _unquote_all(F.split(F.col("line"), _FIELD_SPLIT, -1)).alias("fields"),
+        _unquote_all(_fields(F.col("line"))).alias("fields"),
         (F.size(checks["missing"]) == 0).alias("_has_required"),
         checks["collision"].alias("_collision"),
     ).withColumn("_usable_file", F.col("_has_required") & ~F.col("_collision")).withColumn(
@@ -165,7 +173,7 @@ def schema_audit(files: DataFrame) -> DataFrame:
         "header",
         F.filter(F.slice(F.col("lines"), 2, 1 << 30), lambda x: ~_is_blank(x)).alias("data"),
     )
-    bad = F.filter(F.col("data"), lambda x: F.size(F.split(x, _FIELD_SPLIT, -1)) != F.size(F.col("header")))
+    bad = F.filter(F.col("data"), lambda x: F.size(_fields(x)) != F.size(F.col("header")))
     checks = _header_checks(F.col("header"))
     return staged.select(
         "file_id",
@@ -183,7 +191,7 @@ def schema_audit(files: DataFrame) -> DataFrame:
 def header_names(files: DataFrame) -> DataFrame:
     """(file_id, position, raw_name, normalised_name) for every header field, position from 1."""
     first = F.regexp_replace(F.substring_index(F.col("content"), "\n", 1), "^\ufeff|\r$", "")
-    raw = _unquote_all(F.split(first, _FIELD_SPLIT, -1))
+    raw = _unquote_all(_fields(first))
     return files.select("file_id", F.posexplode(raw).alias("pos", "raw_name")).select(
         "file_id",
         (F.col("pos") + 1).cast("long").alias("position"),

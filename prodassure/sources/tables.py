@@ -6,6 +6,7 @@ filters into the Parquet scan, so readers never select more than callers use.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 PRODUCTION_RETURNS = "production_returns"
@@ -35,6 +36,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The table, or None where the folder has none of that name."""
+    try:
+        return read_table(spark, data_dir, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Hash-partition an input read by fewer tasks than the session's cores.
 

@@ -35,3 +35,10 @@ def test_missing_and_colliding_columns(spark, scratch):
     df = spark.range(1).select(F.lit(1).alias("gasProduction"), F.lit(2).alias("gas_production"))
     with pytest.raises(ValueError):
         normalise_headers(df)
+
+
+def test_files_with_different_column_orders(spark, scratch):
+    _write(f"{scratch}/c", "1.csv", "reportingUnitName,productionMonth,oilProduction,gasProduction\nA,2020-01-01,100,1\n")
+    _write(f"{scratch}/c", "2.csv", "reportingUnitName,productionMonth,gasProduction,oilProduction\nB,2020-01-01,1,100\n")
+    rows = read_returns_csv(spark, f"{scratch}/c").collect()
+    assert {(r.reporting_unit_name, r.oil_production, r.gas_production) for r in rows} == {("A", 100.0, 1.0), ("B", 100.0, 1.0)}

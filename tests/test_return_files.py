@@ -113,3 +113,12 @@ def test_delivered_files_match_python_parse(spark, data_root, folder):
     for r in rf.schema_audit(df).collect():
         header, data, bad, usable = audit[r.file_id]
         assert (r.header_columns, r.data_lines, r.bad_lines, r.usable) == (header, data, bad, usable)
+
+
+def test_very_long_quoted_fields(spark):
+    name, quotes = "N, " * 50_000, '""' * 10_000
+    content = f'reportingUnitName,productionMonth,oilProduction,gasProduction\n"{name}",2020-01-01,1,2\n"{quotes}",2020-01-01,3,4'
+    files = spark.createDataFrame([(1, "long.csv", content)], "file_id long, file_name string, content string")
+    rows = {r.line_no: r for r in rf.ingest_return_files(files).collect()}
+    assert rows[2].reporting_unit_name == name and rows[2].oil_production == 1.0
+    assert rows[3].reporting_unit_name == '"' * 10_000 and rows[3].gas_production == 4.0
