@@ -1,10 +1,11 @@
 """Near-duplicate documents: BagMinHash signatures, banding and exact verification.
 
-Texts that share a band of their signatures meet in a bucket. Within a bucket
-a few pivots are compared with every member, never all members with each
-other; members already known to belong together are not compared again. Each
-pivot leaves its bucket once compared, and rounds go on until every bucket
-holds a single class, so no link between two of its texts is missed.
+Texts that share a band of their signatures meet in a bucket. First, the text
+of a bucket that meets most others is compared with every member. Texts that
+may have further links then meet again by their rarest shingles. There a few
+pivots are compared with members of other classes, never all members with each
+other. Each pivot leaves its bucket once compared, and rounds go on until every
+bucket holds a single class, so no link between two of its texts is missed.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 
 from prodassure.llm.bag_minhash import start_banding, start_shingling
 from prodassure.llm.components import components
+from prodassure.llm.set_buckets import similar_sets_meet
 from prodassure.llm.texts import add_columns, carried, read_documents
 from prodassure.operators.sizing import broadcast_if_small
 from prodassure.sources.workspace import new_run_folder, write_and_read
 
 SIMILARITY = 0.8
-# Pivots that the bands of one text share out in the first round, and pivots of a bucket in each later one.
-FIRST_PIVOTS, LATER_PIVOTS = 4, 64
+# Pivots of a bucket in the second round, and four times as many in each later one.
+LATER_PIVOTS = 64
 
 
 def text_id() -> Column:
@@ -58,6 +60,15 @@ def _pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
     return beside.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
 
 
+def _mixed(members: DataFrame, merged: DataFrame, path: str) -> DataFrame:
+    """Members (bucket, node, smaller) with their class, of the buckets where texts of two classes are still to be compared."""
+    classed = write_and_read(members.select("bucket", "node", "smaller").join(broadcast_if_small(merged), "node", "left").select(
+        "bucket", "node", "smaller", F.coalesce("component", "node").alias("class")), path)
+    mixed = classed.groupBy("bucket").agg(
+        F.min("class").alias("least"), F.max("class").alias("most"), F.max("smaller").alias("open")).where("open and least != most")
+    return classed.join(mixed.select("bucket"), "bucket")
+
+
 def similar_texts(docs: DataFrame, signed: DataFrame, folder: str, similarity: float = SIMILARITY) -> DataFrame:
     """Links between different texts, enough to connect all texts joined by chains of similar ones.
 
@@ -67,15 +78,14 @@ def similar_texts(docs: DataFrame, signed: DataFrame, folder: str, similarity: f
     texts = signed.groupBy("node").agg(F.min("row_key").alias("row_key"), F.any_value("bands").alias("bands"))
     texts = write_and_read(texts, f"{folder}/texts")
     spread = texts.select("node", "row_key", F.explode("bands").alias("bucket"))
-    order = F.xxhash64("node", F.pmod("bucket", F.lit(FIRST_PIVOTS)))
+    shared = write_and_read(spread.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), f"{folder}/buckets")
+    members = write_and_read(spread.join(shared, "bucket"), f"{folder}/members-0")
+    central = members.groupBy("node").agg(F.sum("n").alias("met"))
     pivots = write_and_read(
-        spread.groupBy("bucket").agg(F.min_by("node", order).alias("pivot"), F.count("*").alias("n"))
-        .where("n > 1").select("bucket", "pivot", F.col("pivot").alias("pivot_class")), f"{folder}/pivots-0")
-    members = write_and_read(
-        spread.join(pivots.select("bucket"), "bucket").select("bucket", "node", "row_key", F.col("node").alias("class")),
-        f"{folder}/members-0")
+        members.join(central, "node").groupBy("bucket").agg(F.max_by("node", F.struct("met", "node")).alias("pivot"))
+        .withColumn("pivot_class", F.col("pivot")), f"{folder}/pivots-0")
     verifier = _Verifier(docs, members.select("node", "row_key").distinct(), folder)
-    members, links, merged, turn = members.drop("row_key"), None, None, 0
+    members, links, merged, turn = members.select("bucket", "node", F.lit(True).alias("smaller"), F.col("node").alias("class")), None, None, 0
     while True:
         found = write_and_read(verifier.links(_pairs(members, pivots), similarity), f"{folder}/links-{turn}")
         if merged is None or not found.isEmpty():
@@ -83,19 +93,22 @@ def similar_texts(docs: DataFrame, signed: DataFrame, folder: str, similarity: f
             merged = components(links, f"{folder}/components-{turn}")
         turn += 1
         compared = pivots.select("bucket", F.col("pivot").alias("node"))
-        left = members.select("bucket", "node").join(compared, ["bucket", "node"], "left_anti").join(
-            broadcast_if_small(merged), "node", "left").select(
-            "bucket", "node", F.coalesce("component", "node").alias("class"))
-        left = write_and_read(left, f"{folder}/left-{turn}")
-        mixed = left.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
-        members = write_and_read(left.join(mixed.select("bucket"), "bucket"), f"{folder}/members-{turn}")
+        left = _mixed(members.join(compared, ["bucket", "node"], "left_anti"), merged, f"{folder}/left-{turn}")
+        if turn == 1:
+            # Few texts are left. They meet anew by their rarest shingles, which near copies of one text don't share.
+            sets = verifier.sets.join(broadcast_if_small(left.select("node").distinct()), "node", "left_semi")
+            sets = write_and_read(sets, f"{folder}/sets-left")
+            left = _mixed(similar_sets_meet(sets, similarity), merged, f"{folder}/met")
+        members = write_and_read(left, f"{folder}/members-{turn}")
         if members.isEmpty():
             return merged
-        # One member speaks for each class, the smallest classes first; the largest is what they are compared with.
+        # One member speaks for each class, then 4, 16, ...; the smallest classes come first.
+        speakers = 4 ** (turn - 1)
         by_size = Window.partitionBy("bucket").orderBy("n", "pivot")
         pivots = write_and_read(
-            members.groupBy("bucket", "class").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-            .withColumn("place", F.row_number().over(by_size)).where(F.col("place") <= LATER_PIVOTS)
+            members.groupBy("bucket", "class", F.pmod(F.xxhash64("node"), F.lit(speakers)))
+            .agg(F.min(F.when(F.col("smaller"), F.col("node"))).alias("pivot"), F.count("*").alias("n"))
+            .where("pivot is not null").withColumn("place", F.row_number().over(by_size)).where(F.col("place") <= LATER_PIVOTS * speakers)
             .select("bucket", "pivot", F.col("class").alias("pivot_class")), f"{folder}/pivots-{turn}")
 
 
