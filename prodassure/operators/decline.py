@@ -34,7 +34,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prodassure.operators.sizing import MAX_BROADCAST_BYTES, estimated_row_bytes, fits_broadcast
+from prodassure.operators.sizing import MAX_BROADCAST_BYTES, broadcast_if_small, estimated_row_bytes, fits_broadcast
 from prodassure.operators.timeaxis import INDEXED_RETURNS_SQL
 from prodassure.operators.unit_batches import per_unit_rows, whole_unit_frames
 from prodassure.params import (
@@ -589,7 +589,7 @@ def curve(qi: Column, di: Column, t: Column) -> Column:
 
 def expected_production(indexed: DataFrame, model: DataFrame) -> DataFrame:
     """Every historical return scored with its unit's curve (null without a fit)."""
-    m = model.select("unit_key", "qi", "di")
+    m = broadcast_if_small(model.select("unit_key", "qi", "di"))
     return indexed.join(m, "unit_key", "left").select(
         "unit_key", "t_month", "report_month",
         curve(F.col("qi"), F.col("di"), F.col("t_month").cast("double")).alias("expected_boe"),

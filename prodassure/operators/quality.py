@@ -17,6 +17,7 @@ from prodassure.functions.columns import (
 )
 from prodassure.operators.cleaning import CLEAN_PRODUCTION_SQL, sql_normalised_key
 from prodassure.operators.sequences import breach_runs
+from prodassure.operators.sizing import broadcast_if_small
 
 
 def null_reading_audit(clean: DataFrame) -> DataFrame:
@@ -218,12 +219,14 @@ def sea_temperature_correlation(clean: DataFrame, register: DataFrame, sea: Data
     """Pearson correlation of a unit's producing output with its area's sea temperature."""
     reg = primary_registration(register).select("unit_key", "area")
     units = clean.select("unit_key").distinct().join(reg, "unit_key")
+    # One unit may hold a large share of the returns, so they are joined where they are.
+    of_unit = broadcast_if_small(reg)
     temps = area_temperatures(sea).withColumnRenamed("obs_month", "_m")
     rows = (
         clean.where(~F.col("is_shut_in") & F.col("total_boe").isNotNull())
         .select("unit_key", "total_boe", F.date_format("report_month", "yyyy-MM").alias("_m"))
-        .join(reg, "unit_key")
-        .join(temps, ["area", "_m"])
+        .join(of_unit, "unit_key")
+        .join(broadcast_if_small(temps), ["area", "_m"])
         .select("unit_key", "total_boe", "temp_c")
     )
     stats = rows.groupBy("unit_key").agg(

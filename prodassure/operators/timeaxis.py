@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from prodassure.operators.cleaning import CLEAN_PRODUCTION_SQL
 from prodassure.operators.sequences import positions_within
+from prodassure.operators.sizing import broadcast_if_small
 
 # Order of a unit's returns on the time axis; ties are broken so that only
 # identical rows (copies) can share a sort key.
@@ -33,7 +34,7 @@ def calendar_time_index(clean: DataFrame) -> DataFrame:
     """Add ``t_calendar``: calendar months from the unit's earliest dated return."""
     first = clean.groupBy("unit_key").agg(F.min("report_month").alias("_first_month"))
     months = F.months_between(F.col("report_month"), F.col("_first_month")).cast("long")
-    return clean.join(first, "unit_key", "left").withColumn("t_calendar", months).drop("_first_month")
+    return clean.join(broadcast_if_small(first), "unit_key", "left").withColumn("t_calendar", months).drop("_first_month")
 
 
 # --- DuckDB reference SQL ----------------------------------------------------------

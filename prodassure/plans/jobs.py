@@ -68,6 +68,7 @@ from prodassure.operators.summary import (
 from prodassure.operators.export import export_flags_json
 from prodassure.operators.hyperbolic import fit_hyperbolic
 from prodassure.operators.latest import LatestReturnsTable
+from prodassure.operators.sizing import broadcast_if_small
 from prodassure.operators.timeaxis import calendar_time_index as calendar_op
 from prodassure.params import AssuranceParams, DEFAULT_PRICE_GBP, DEFAULT_THRESHOLD_PCT
 from prodassure.plans.browser import browser_assurance
@@ -293,7 +294,7 @@ def forecast_confidence_band(spark: SparkSession, data_dir: str, horizon: int =
 def backtest_forecast_error(spark: SparkSession, data_dir: str, h: int = 12) -> DataFrame:
     """Refit each unit without its last ``h`` positions and score the held-out months."""
     ix, folder = _indexed(spark, data_dir, "backtest")
-    n = history_lengths(ix)
+    n = broadcast_if_small(history_lengths(ix))
     split = ix.join(n, "unit_key").withColumn("_train", F.col("t_month") < F.col("history") - F.lit(h))
     train = split.where(F.col("_train"))
     model = fit_exponential(fit_points(train), units=unit_list(train), folder=f"{folder}/fit",
@@ -301,7 +302,7 @@ def backtest_forecast_error(spark: SparkSession, data_dir: str, h: int = 12) ->
     model = write_and_read(fitted(model), f"{folder}/model")
     test = split.where(~F.col("_train") & (F.col("total_boe") > 0)).select("unit_key", "t_month", "total_boe")
     forecast = F.col("qi") * F.exp(-F.col("di") * F.col("t_month").cast("double"))
-    err = test.join(model.select("unit_key", "qi", "di"), "unit_key").select(
+    err = test.join(broadcast_if_small(model.select("unit_key", "qi", "di")), "unit_key").select(
         "unit_key",
         (F.abs(F.col("total_boe") - forecast) / F.col("total_boe") * F.lit(100.0)).alias("_ape"),
         (F.col("total_boe") - forecast).alias("_err"),
@@ -383,8 +384,11 @@ def governance_log(spark: SparkSession, data_dir: str, threshold: float = DEFAUL
     return _tables(spark, data_dir, "governance-log", price=price, threshold=threshold).flags
 
 
-def governance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    flags = _tables(spark, data_dir, "governance-report").flags
+def governance_report(
+    spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD_PCT, price: float = DEFAULT_PRICE_GBP
+) -> DataFrame:
+    """The flag log as report text; ``threshold`` in percent, ``price`` in GBP per barrel of oil equivalent."""
+    flags = _tables(spark, data_dir, "governance-report", threshold=threshold, price=price).flags
     return flags.select(
         "unit_key",
         "flag_id",
@@ -441,9 +445,15 @@ def severity_mix_by_month(spark: SparkSession, data_dir: str, threshold: float =
     )
 
 
-def governance_log_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def governance_log_export(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD_PCT,
+    price: float = DEFAULT_PRICE_GBP,
+) -> DataFrame:
     """Write the flag log as JSON records in one folder per unit and return what reads back."""
-    t = _tables(spark, data_dir, "governance-log-export")
+    t = _tables(spark, data_dir, "governance-log-export", threshold=threshold, price=price)
     target = path or f"{run_folder(spark, 'governance-export')}/flags_json"
     return export_flags_json(t.flags, target)
 

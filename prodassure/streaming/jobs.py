@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from prodassure.functions.columns import epoch_micros_of_date
 from prodassure.operators.cleaning import CLEAN_PRODUCTION_SQL, clean_returns
 from prodassure.operators.latest import LatestReturnsTable
+from prodassure.operators.sizing import broadcast_if_small
 from prodassure.params import AssuranceParams
 from prodassure.plans.pipeline import assurance_summary, assurance_tables
 from prodassure.sources import return_files as rf
@@ -109,7 +110,7 @@ class UnitRefresh:
         self.received.write(batch.select(*RAW_RETURN_COLUMNS), batch_id)
         touched = clean_returns(self.received.read(spark, batch_id)).select("unit_key").distinct()
         history = clean_returns(self.received.read_all(spark).select(*RAW_RETURN_COLUMNS))
-        raw_touched = history.join(touched, "unit_key", "left_semi").select(*RAW_RETURN_COLUMNS)
+        raw_touched = history.join(broadcast_if_small(touched), "unit_key", "left_semi").select(*RAW_RETURN_COLUMNS)
         attempt = self.result.begin(batch_id)
         fresh = self.compute(raw_touched, f"{attempt}/work")
         current = self.result.committed_version(spark)
