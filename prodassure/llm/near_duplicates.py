@@ -142,7 +142,7 @@ def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate class: the one with the smallest doc_id.
 
-    Repeated rows that tie for it stay as one row.
+    Where the row of that document is repeated, with the same doc_id and text, all its copies stay.
     """
     extra = classes(docs).where("row_key != class_id").select(F.col("row_key").alias("dropped_key"), F.col("node").alias("dropped_node")).distinct()
     at = docs.withColumns({"near_duplicate_key": _row_key(), "near_duplicate_node": text_id()})
