@@ -113,13 +113,14 @@ def similar_texts(docs: DataFrame, signed: DataFrame, folder: str, similarity: f
 
 
 def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The class of every row of ``docs`` (doc_id, text): row_key, node and class_id.
+    """The class of every row of ``docs`` (doc_id, text): row_key, node, class_id and ``kept``.
 
     Two documents share a class when a chain of texts joins them in which
     each two neighbours have a bag similarity of ``similarity`` or more over
     five-word shingles. class_id is the smallest doc_id of the class (a text
     hash where the id is null). Exact copies always share a class; a null
     text counts as empty. Texts without words resemble only their copies.
+    ``kept`` marks the row that represents its class, and exact repeats of it.
     """
     folder = new_run_folder(docs.sparkSession, "near-duplicates")
     rows = docs.select(_row_key().alias("row_key"), text_id().alias("node"), "doc_id", "text")
@@ -128,22 +129,32 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     merged = similar_texts(docs, signed, folder, similarity)
     texts = docs.sparkSession.read.parquet(f"{folder}/texts").select("node", "row_key").join(merged, "node", "left").select(
         "node", "row_key", F.coalesce("component", "node").alias("component"))
-    least = write_and_read(texts.groupBy("component").agg(F.min("row_key").alias("class_id")), f"{folder}/least")
-    named = write_and_read(texts.join(least, "component").select("node", "class_id"), f"{folder}/classes")
-    return signed.select("doc_id", "row_key", "node").join(named, "node")
+    least = write_and_read(texts.groupBy("component").agg(F.min(F.struct("row_key", "node")).alias("first")), f"{folder}/least")
+    named = texts.join(least, "component").select(
+        "node", F.col("first.row_key").alias("class_id"), (F.col("node") == F.col("first.node")).alias("speaks"))
+    named = write_and_read(named, f"{folder}/classes")
+    return signed.select("doc_id", "row_key", "node").join(named, "node").select(
+        "doc_id", "row_key", "node", "class_id", (F.col("speaks") & (F.col("row_key") == F.col("class_id"))).alias("kept"))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document, and whether the document represents it."""
     found = classes(read_documents(spark, data_dir))
-    return found.select("doc_id", "class_id", (F.col("row_key") == F.col("class_id")).alias("representative"))
+    return found.select("doc_id", "class_id", F.col("kept").alias("representative"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate class: the one with the smallest doc_id.
+    """``docs`` with one row of each near-duplicate class: the one with the smallest doc_id.
 
-    Where the row of that document is repeated, with the same doc_id and text, all its copies stay.
+    Where that row is repeated, with the same doc_id (or none) and text, one of the repeats stays.
     """
-    extra = classes(docs).where("row_key != class_id").select(F.col("row_key").alias("dropped_key"), F.col("node").alias("dropped_node")).distinct()
-    at = docs.withColumns({"near_duplicate_key": _row_key(), "near_duplicate_node": text_id()})
-    return at.join(broadcast_if_small(extra), (F.col("near_duplicate_key") == F.col("dropped_key")) & (F.col("near_duplicate_node") == F.col("dropped_node")), "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    key = ["near_duplicate_key", "near_duplicate_node"]
+    found = classes(docs).groupBy(F.col("row_key").alias(key[0]), F.col("node").alias(key[1])).agg(
+        F.first("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1")
+    found = write_and_read(found, f"{new_run_folder(docs.sparkSession, 'near-duplicates')}/repeated")
+    at = docs.withColumns({key[0]: _row_key(), key[1]: text_id()})
+    once = at.join(broadcast_if_small(found.select(*key)), key, "left_anti")
+    repeated = found.where("kept").select(*key)
+    if not repeated.isEmpty():
+        once = once.unionByName(at.join(broadcast_if_small(repeated), key, "left_semi").dropDuplicates(key))
+    return once.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -50,6 +50,15 @@ def test_one_document_of_each_class_stays(odd_documents, no_documents):
     assert near_duplicates.keep_one_of_each(no_documents).count() == 0
 
 
+def test_repeated_rows_and_ids_leave_one_row(spark):
+    base = [f"w{i}" for i in range(100)]
+    near = " ".join([*base[:-1], "other"])
+    rows = [(5, " ".join(base)), (5, near), (5, near), (None, "no id"), (None, "no id"), (None, None), (7, "")]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 3
+    assert sorted(r["text"] or "" for r in kept)[:2] == ["", "no id"]
+
+
 def test_components_of_a_path_and_a_star(spark, scratch):
     links = [(i, i + 1) for i in range(20, 40)] + [(5, i) for i in range(6, 12)] + [(3, 3)]
     found = components(spark.createDataFrame(links, "a long, b long"), scratch).collect()
