@@ -60,10 +60,15 @@ def _pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
     return beside.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
 
 
-def _mixed(members: DataFrame, merged: DataFrame, path: str) -> DataFrame:
-    """Members (bucket, node, smaller) with their class, of the buckets where texts of two classes are still to be compared."""
-    classed = write_and_read(members.select("bucket", "node", "smaller").join(broadcast_if_small(merged), "node", "left").select(
-        "bucket", "node", "smaller", F.coalesce("component", "node").alias("class")), path)
+def _classed(members: DataFrame, merged: DataFrame) -> DataFrame:
+    """Members (bucket, node, smaller) with the class that their links have given them so far."""
+    return members.select("bucket", "node", "smaller").join(broadcast_if_small(merged), "node", "left").select(
+        "bucket", "node", "smaller", F.coalesce("component", "node").alias("class"))
+
+
+def _mixed(classed: DataFrame, path: str) -> DataFrame:
+    """Members of the buckets where texts of two classes are still to be compared."""
+    classed = write_and_read(classed, path)
     mixed = classed.groupBy("bucket").agg(
         F.min("class").alias("least"), F.max("class").alias("most"), F.max("smaller").alias("open")).where("open and least != most")
     return classed.join(mixed.select("bucket"), "bucket")
@@ -93,12 +98,12 @@ def similar_texts(docs: DataFrame, signed: DataFrame, folder: str, similarity: f
             merged = components(links, f"{folder}/components-{turn}")
         turn += 1
         compared = pivots.select("bucket", F.col("pivot").alias("node"))
-        left = _mixed(members.join(compared, ["bucket", "node"], "left_anti"), merged, f"{folder}/left-{turn}")
+        left = _mixed(_classed(members.join(compared, ["bucket", "node"], "left_anti"), merged), f"{folder}/left-{turn}")
         if turn == 1:
             # Few texts are left. They meet anew by their rarest shingles, which near copies of one text don't share.
-            sets = verifier.sets.join(broadcast_if_small(left.select("node").distinct()), "node", "left_semi")
+            sets = verifier.sets.join(broadcast_if_small(left.select("node", "class").distinct()), "node")
             sets = write_and_read(sets, f"{folder}/sets-left")
-            left = _mixed(similar_sets_meet(sets, similarity), merged, f"{folder}/met")
+            left = _mixed(similar_sets_meet(sets, similarity), f"{folder}/met")
         members = write_and_read(left, f"{folder}/members-{turn}")
         if members.isEmpty():
             return merged

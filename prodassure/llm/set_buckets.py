@@ -69,18 +69,19 @@ def bucket_keys(elements: np.ndarray, total: np.ndarray, similarity: float) -> t
 
 
 def similar_sets_meet(sets: DataFrame, similarity: float) -> DataFrame:
-    """``sets`` (node, elements) as rows of bucket, node and ``smaller``; only pairs with a smaller set need comparing."""
+    """``sets`` (node, class, elements) as rows of bucket, node, class and ``smaller``; only pairs with a smaller set need comparing."""
     total = frequencies(sets)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, lists = batch.columns
+            nodes, classes, lists = batch.columns
             for start in range(0, batch.num_rows, 500):
                 part = lists.slice(start, 500)
                 keys = [bucket_keys(own.values.to_numpy(), total, similarity) for own in part]
                 if keys:
                     buckets, smaller = (np.concatenate(side) for side in zip(*keys))
-                    owner = np.repeat(nodes.slice(start, 500).to_numpy(), [len(own) for own, _ in keys])
-                    yield pa.RecordBatch.from_pydict({"bucket": buckets, "node": owner, "smaller": smaller})
+                    node, its_class = (
+                        np.repeat(ids.slice(start, 500).to_numpy(), [len(own) for own, _ in keys]) for ids in (nodes, classes))
+                    yield pa.RecordBatch.from_pydict({"bucket": buckets, "node": node, "class": its_class, "smaller": smaller})
 
-    return sets.select("node", "elements").mapInArrow(deal, "bucket long, node long, smaller boolean")
+    return sets.select("node", "class", "elements").mapInArrow(deal, "bucket long, node long, class long, smaller boolean")
