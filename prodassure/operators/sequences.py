@@ -33,24 +33,25 @@ def positions_within(
     out: str = "t_month",
     num_partitions: Optional[int] = None,
     path: Optional[str] = None,
+    keep: Optional[Sequence[str]] = None,
 ) -> DataFrame:
     """Add ``out``: the zero-based position of each row within its ``key`` in ``order``.
 
     ``order`` must be a total order up to rows that are identical, so the
     result does not depend on partitioning. The sorted rows are written to
     ``path`` (a fresh run folder by default) before the offsets are joined,
-    which fixes the partition-local sequence numbers.
+    which fixes the partition-local sequence numbers. Only ``key`` and the
+    columns ``keep`` (all by default) are written; others are shuffled only
+    where ``order`` needs them.
     """
     spark = df.sparkSession
     ordering = [F.col(key).asc(), *order]
     # Without a fixed count, adaptive execution sizes the range partitions; coalescing keeps
     # them contiguous, so partition ids still follow the order.
     ranged = df.repartitionByRange(num_partitions, *ordering) if num_partitions else df.repartitionByRange(*ordering)
-    numbered = (
-        ranged
-        .sortWithinPartitions(*ordering)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_seq", F.monotonically_increasing_id())
+    columns = ["*"] if keep is None else [key, *keep]
+    numbered = ranged.sortWithinPartitions(*ordering).select(
+        *columns, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_seq")
     )
     folder = path or new_run_folder(spark, "positions")
     numbered = write_and_read(numbered, f"{folder}/rows")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from prodassure.functions.columns import normalised_key
 from prodassure.functions.formatting import round_half_even_scaled
-from prodassure.operators.sequences import breach_runs
+from prodassure.operators.sequences import BLOCK_ROWS, breach_runs
 from prodassure.operators.sizing import broadcast_if_small
 from prodassure.params import (
     DEFAULT_SWEEP_PRICES,
@@ -166,33 +166,33 @@ def price_threshold_grid(
     )
 
 
-def threshold_flag_counts(fiscal: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+def threshold_flag_counts(fiscal: DataFrame, thresholds: Sequence[float], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Flags and HIGH flags per unit at every threshold in ``thresholds``.
 
     At threshold x a producing month is flagged when its absolute variance
     exceeds x, and it is HIGH when it and the two producing months before it
     all do (a run of at least 3). So with a = |variance_pct| and m3 the
     smallest a over the month and its two predecessors, the counts at x are
-    the months with a > x and with m3 > x. The predecessors come from dense
-    producing positions and two equi-joins on (unit, position), which stay
-    balanced for a huge unit; one aggregation then counts every threshold.
+    the months with a > x and with m3 > x. A huge unit is cut into
+    blocks of ``block_rows`` producing months; the last two months of a block
+    are also read by the next one. One aggregation then counts every threshold.
     """
     none = F.lit(float("-inf"))
     producing = fiscal.where(~F.col("is_shut_in")).select(
         "unit_key", "t_month", F.coalesce(F.abs(F.col("variance_pct")), none).alias("a")
     )
     seq = breach_runs(producing, "unit_key", "t_month", F.lit(True), run_col="_run", seq_col="p").drop("_run")
-    prev1 = seq.select("unit_key", (F.col("p") + 1).alias("p"), F.col("a").alias("a1"))
-    prev2 = seq.select("unit_key", (F.col("p") + 2).alias("p"), F.col("a").alias("a2"))
-    joined = seq.join(prev1, ["unit_key", "p"], "left").join(prev2, ["unit_key", "p"], "left")
-    m3 = F.least(F.col("a"), F.coalesce(F.col("a1"), none), F.coalesce(F.col("a2"), none))
-    joined = joined.withColumn("m3", m3)
+    own = F.floor(F.col("p") / F.lit(block_rows))
+    read_by = F.when(F.col("p") % block_rows >= block_rows - 2, F.array(own, own + 1)).otherwise(F.array(own))
+    before = Window.partitionBy("unit_key", "block").orderBy("p")
+    m3 = F.least(F.col("a"), *[F.coalesce(F.lag("a", back).over(before), none) for back in (1, 2)])
+    months = seq.select("unit_key", "p", "a", F.explode(read_by).alias("block")).withColumn("m3", m3).where(own == F.col("block"))
     values = sorted({float(x) for x in thresholds})
     aggs = []
     for i, x in enumerate(values):
         aggs.append(F.count(F.when(F.col("a") > F.lit(x), F.lit(1))).alias(f"f{i}"))
         aggs.append(F.count(F.when(F.col("m3") > F.lit(x), F.lit(1))).alias(f"h{i}"))
-    per_unit = joined.groupBy("unit_key").agg(*aggs)
+    per_unit = months.groupBy("unit_key").agg(*aggs)
     stacked = F.explode(
         F.array(*[
             F.struct(F.lit(x).alias("threshold_pct"), F.col(f"f{i}").alias("flag_count"), F.col(f"h{i}").alias("high_count"))

@@ -7,7 +7,7 @@ alternative axis of whole calendar months since the unit's first dated return.
 
 from __future__ import annotations
 
-from typing import Optional
+from typing import Optional, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +25,12 @@ def time_order():
     return [F.col(c).asc_nulls_last() for c in TIME_ORDER_COLUMNS]
 
 
-def time_index(clean: DataFrame, path: Optional[str] = None) -> DataFrame:
-    """Add ``t_month``, the zero-based position of each return within its unit."""
-    return positions_within(clean, "unit_key", time_order(), out="t_month", path=path)
+def time_index(clean: DataFrame, path: Optional[str] = None, keep: Optional[Sequence[str]] = None) -> DataFrame:
+    """Add ``t_month``, the zero-based position of each return within its unit.
+
+    ``keep`` names the columns to return beside ``unit_key``; all by default.
+    """
+    return positions_within(clean, "unit_key", time_order(), out="t_month", path=path, keep=keep)
 
 
 def calendar_time_index(clean: DataFrame) -> DataFrame:

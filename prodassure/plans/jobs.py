@@ -455,7 +455,7 @@ def governance_log_export(
     """Write the flag log as JSON records in one folder per unit and return what reads back."""
     t = _tables(spark, data_dir, "governance-log-export", threshold=threshold, price=price)
     target = path or f"{run_folder(spark, 'governance-export')}/flags_json"
-    return export_flags_json(t.flags, target)
+    return export_flags_json(t.flags, target, unit_list(t.indexed))
 
 
 def monthly_price_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

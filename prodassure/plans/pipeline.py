@@ -25,9 +25,18 @@ from prodassure.params import AssuranceParams
 from prodassure.sources.workspace import new_run_folder, write_and_read
 
 
-def indexed_returns(raw: DataFrame, folder: str, params: AssuranceParams = AssuranceParams()) -> DataFrame:
-    """Cleaned returns with their time position ``t_month``; the sorted rows are written."""
-    return time_index(clean_returns(raw, params), path=f"{folder}/indexed")
+# What the stages after the time index read of a cleaned return, beside its unit.
+INDEXED_COLUMNS = ("objectid", "report_month", "total_boe", "is_shut_in")
+
+
+def indexed_returns(
+    raw: DataFrame, folder: str, params: AssuranceParams = AssuranceParams(), carry: tuple = ()
+) -> DataFrame:
+    """Cleaned returns with their time position ``t_month``; the sorted rows are written.
+
+    Keeps INDEXED_COLUMNS and the columns named in ``carry``.
+    """
+    return time_index(clean_returns(raw, params), path=f"{folder}/indexed", keep=(*INDEXED_COLUMNS, *carry))
 
 
 def nls_model(indexed: DataFrame, folder: Optional[str] = None, min_points: int = 3) -> DataFrame:
@@ -58,7 +67,7 @@ class AssuranceTables:
         self.folder = folder
         self.params = params
         self.stamp = as_of if as_of is not None else F.current_timestamp()
-        self.indexed = indexed_returns(raw, folder, params)
+        self.indexed = indexed_returns(raw, folder, params, carry)
         self.model = nls_model(self.indexed, folder, params.min_fit_points)
         self.recon = reconcile(self.indexed, self.model, carry=carry)
 
