@@ -84,6 +84,15 @@ def test_mix_meets_its_targets(spark):
     assert made.where("mix_kept").count() == pytest.approx(made.agg(F.sum("mix_probability")).first()[0], rel=0.2)
 
 
+def test_rare_rows_hardly_change_the_mix(spark):
+    rows = [(i, prose(i, 20 + i % 7), ["en", "en", "en", "de"][i % 4], f"s{i % 3}") for i in range(600)]
+    rare = [(600, prose(600, 200), "en", "new"), (601, "", None, None), (602, "tel: 1", "de", "s1")]
+    schema = "doc_id long, text string, lang string, source string"
+    before, after = [{r["doc_id"] for r in mixing.keep_sampled(spark.createDataFrame(own, schema)).collect()} for own in (rows, rows + rare)]
+    assert len(before) == pytest.approx(300, rel=0.15)
+    assert len(before ^ after) < 20
+
+
 def test_mixing_odd_documents(odd_documents, no_documents):
     assert mixing.sampled(odd_documents).count() == odd_documents.count()
     assert mixing.keep_sampled(odd_documents).columns == odd_documents.columns
