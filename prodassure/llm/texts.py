@@ -8,6 +8,7 @@ from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,16 +26,21 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
+def size_blocks(sizes: Sequence[int], most: int) -> Iterator[slice]:
+    """Consecutive slices of items of about ``most`` in total size; a larger item stands alone."""
+    start = total = 0
+    for i, size in enumerate(sizes):
+        if i > start and total + size > most:
+            yield slice(start, i)
+            start, total = i, 0
+        total += size
+    if start < len(sizes):
+        yield slice(start, len(sizes))
+
+
 def text_blocks(texts: Sequence[str], max_chars: int = BLOCK_CHARS) -> Iterator[slice]:
     """Consecutive slices of ``texts`` of about ``max_chars`` characters; a longer text stands alone."""
-    start = chars = 0
-    for i, text in enumerate(texts):
-        if i > start and chars + len(text) > max_chars:
-            yield slice(start, i)
-            start, chars = i, 0
-        chars += len(text)
-    if start < len(texts):
-        yield slice(start, len(texts))
+    return size_blocks([len(text) for text in texts], max_chars)
 
 
 def carried(columns: Sequence[str]) -> list[Column]:
@@ -48,7 +54,9 @@ def add_columns(
     """Columns ``keep`` of every row, and the columns ``added`` (a DDL schema) computed from ``text``.
 
     ``start_task`` runs once in a task and returns a function from a list of
-    texts (None where null) to one list of values per added column. Kept
+    texts (None where null) to one list of values per added column. It gets
+    texts of about BLOCK_CHARS in all, so that old and new texts of a whole
+    Arrow batch never stand side by side as Python strings. Kept
     columns pass through Arrow untouched, as carried_0, carried_1, ..., so
     that no name of the input can clash with an added one.
     """
@@ -63,9 +71,12 @@ def add_columns(
 
         compute = start_task()
         for batch in batches:
-            values = compute(batch.column(text_at).to_pylist())
-            made = [pa.array(v, to_arrow_type(f.dataType)) for v, f in zip(values, new.fields, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *made], schema.names)
+            sizes = pc.fill_null(pc.binary_length(batch.column(text_at)), 0).to_pylist()
+            for block in size_blocks(sizes, BLOCK_CHARS):
+                rows = batch.slice(block.start, block.stop - block.start)
+                values = compute(rows.column(text_at).to_pylist())
+                made = [pa.array(v, to_arrow_type(f.dataType)) for v, f in zip(values, new.fields, strict=True)]
+                yield pa.RecordBatch.from_arrays([*rows.columns[: len(keep)], *made], schema.names)
 
     return rows.mapInArrow(work, schema)
 
