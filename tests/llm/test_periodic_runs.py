@@ -18,10 +18,10 @@ def plain_runs(words: list[str]) -> list[tuple[int, int, int]]:
             while end + period < len(words) and words[end] == words[end + period]:
                 end += 1
             length = end + period - start
-            part = words[start : start + length]
-            smaller = any(part[shorter:] == part[:-shorter] for shorter in range(1, period))
-            if length >= max(6, 4 * period) and not smaller:
-                found.append((start, length, period))
+            if length >= max(6, 4 * period):
+                part = words[start : start + length]
+                if not any(part[shorter:] == part[:-shorter] for shorter in range(1, period)):
+                    found.append((start, length, period))
             start = end + 1
     return sorted(found, key=lambda run: (run[0], run[2]))
 
