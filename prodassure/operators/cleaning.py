@@ -6,6 +6,7 @@ expressions stay inside whole-stage codegen.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Optional
 
 from pyspark.sql import DataFrame
@@ -72,9 +73,13 @@ def convert_to_boe(df: DataFrame, params: AssuranceParams = AssuranceParams()) -
     )
 
 
-def clean_returns(raw: DataFrame, params: AssuranceParams = AssuranceParams()) -> DataFrame:
+def clean_returns(
+    raw: DataFrame, params: AssuranceParams = AssuranceParams(), carry: Sequence[str] = ()
+) -> DataFrame:
     """Clean every raw return; one row per input row, repeated rows included.
 
+    Columns named in ``carry`` are kept as they are.
+
     NaN volumes become null; ``oil_raw_null``/``gas_raw_null`` record missing
     readings; a null unit name gets the key ''. Negative volumes are kept.
     """
@@ -88,7 +93,7 @@ def clean_returns(raw: DataFrame, params: AssuranceParams = AssuranceParams()) -
     df = parse_report_month(df)
     df = flag_shut_in(df, params)
     df = convert_to_boe(df, params)
-    return df.select(*CLEAN_COLUMNS)
+    return df.select(*CLEAN_COLUMNS, *carry)
 
 
 def filter_unit(clean: DataFrame, name: Optional[str], strict: bool = False) -> DataFrame:

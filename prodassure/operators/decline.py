@@ -66,10 +66,10 @@ MAX_ROUNDS = 64
 MODEL_COLUMNS = ("unit_key", "n_obs", "qi", "di", "sse", "fit_status")
 
 
-def fit_points(indexed: DataFrame) -> DataFrame:
-    """(unit_key, t, q): returns with positive output at their time position."""
+def fit_points(indexed: DataFrame, time: str = "t_month") -> DataFrame:
+    """(unit_key, t, q): returns with positive output at their place on the axis ``time``."""
     return indexed.where(F.col("total_boe") > 0).select(
-        "unit_key", F.col("t_month").cast("double").alias("t"), F.col("total_boe").alias("q")
+        "unit_key", F.col(time).cast("double").alias("t"), F.col("total_boe").alias("q")
     )
 
 
@@ -290,7 +290,8 @@ def fit_exponential_distributed(
     """
     spark = points.sparkSession
     folder = folder or new_run_folder(spark, "decline-fit")
-    est = initial_estimates(points, min_points).withColumn("uid", F.monotonically_increasing_id())
+    # Points that all share one time have no slope, and no curve either.
+    est = initial_estimates(points, min_points).where("slope is not null").withColumn("uid", F.monotonically_increasing_id())
     est = write_and_read(est, f"{folder}/start")
     # One row per unit in every round: count once, decide the broadcast once.
     small = fits_broadcast(est.select("uid", F.array(F.lit(0.0), F.lit(0.0)).alias("cands")))
@@ -443,7 +444,7 @@ _MODEL_FIELDS = ("unit_key", "n_obs", "qi", "di", "sse", "fit_status", "var_qi",
 def _fit_arrays(key: str, t: np.ndarray, q: np.ndarray, min_points: int) -> tuple:
     """One unit's model row from its fit points."""
     n = len(t)
-    if n < min_points:
+    if n < min_points or t.min() == t.max():
         return (key, n, None, None, None, "insufficient_data", None, None, None)
     y = np.log(q + LOG_EPSILON)
     tc = t - t.mean()
@@ -501,8 +502,8 @@ def fit_exponential(
     ``points``: (unit_key, t, q) with q > 0. Returns one row per unit of
     ``units`` (default: the units of ``points``) with ``unit_key, n_obs, qi,
     di, sse, fit_status`` and, with ``with_covariance``, ``var_qi, cov_qi_di,
-    var_di``. Units with fewer than ``min_points`` points get
-    ``fit_status='insufficient_data'`` and nulls; ``'at_bound'`` marks di = 1.
+    var_di``. Units with fewer than ``min_points`` points, or with all of them
+    at one time, get ``fit_status='insufficient_data'`` and nulls; ``'at_bound'`` marks di = 1.
 
     Units are routed by size: a unit with at most ``local_max_points`` points
     is fitted whole inside one task (the points are hash-partitioned and

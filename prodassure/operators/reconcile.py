@@ -44,16 +44,16 @@ def variance_pct(actual: Column, forecast: Column) -> Column:
     )
 
 
-def reconcile(indexed: DataFrame, model: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def reconcile(indexed: DataFrame, model: DataFrame, carry: Sequence[str] = (), time: str = "t_month") -> DataFrame:
     """One row per indexed return: actual, forecast, variance and percentage variance.
 
     Units without a fit have null forecast, variance and percentage; undated
     returns have null actual, variance and percentage. ``carry`` keeps extra
-    input columns.
+    input columns. ``time`` is the column that the model was fitted on.
     """
     m = broadcast_if_small(model.select("unit_key", "qi", "di"))
     j = indexed.join(m, "unit_key", "left")
-    forecast = curve(F.col("qi"), F.col("di"), F.col("t_month").cast("double"))
+    forecast = curve(F.col("qi"), F.col("di"), F.col(time).cast("double"))
     actual = F.col("total_boe")
     return j.select(
         "unit_key",
@@ -69,13 +69,15 @@ def reconcile(indexed: DataFrame, model: DataFrame, carry: Sequence[str] = ()) -
 
 
 def exposure(price: Column) -> Column:
-    """Revenue exposure of a reconciled row at ``price`` per BOE; 0 when shut in.
+    """Revenue exposure of a reconciled row at ``price`` per BOE.
 
-    Null when the unit has no fit or the row is undated.
+    Null without a forecast; else 0 when shut in, dated or not; else null for
+    undated rows.
     """
     return (
-        F.when(F.col("forecast_boe").isNull() | F.col("actual_boe").isNull(), F.lit(None).cast("double"))
+        F.when(F.col("forecast_boe").isNull(), F.lit(None).cast("double"))
         .when(F.col("is_shut_in"), F.lit(0.0))
+        .when(F.col("actual_boe").isNull(), F.lit(None).cast("double"))
         .otherwise(F.col("variance_boe") * price)
     )
 

@@ -58,3 +58,5 @@ class AssuranceParams:
     boe_per_mmscf: float = BOE_PER_MMSCF_GAS
     shut_in_threshold: float = SHUT_IN_THRESHOLD
     min_fit_points: int = MIN_FIT_POINTS
+    # Time of the decline curve: the row position t_month, or t_calendar, months since the first dated return.
+    time_axis: str = "t_month"

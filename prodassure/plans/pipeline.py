@@ -20,7 +20,7 @@ from prodassure.operators.decline import fit_exponential, fit_loglinear, fit_poi
 from prodassure.operators.governance import flags_from_runs
 from prodassure.operators.reconcile import audited_fiscal, reconcile
 from prodassure.operators.summary import fiscal_summary
-from prodassure.operators.timeaxis import time_index
+from prodassure.operators.timeaxis import calendar_time_index, time_index
 from prodassure.params import AssuranceParams
 from prodassure.sources.workspace import new_run_folder, write_and_read
 
@@ -30,19 +30,22 @@ INDEXED_COLUMNS = ("objectid", "report_month", "total_boe", "is_shut_in")
 
 
 def indexed_returns(
-    raw: DataFrame, folder: str, params: AssuranceParams = AssuranceParams(), carry: tuple = ()
+    raw: DataFrame, folder: str, params: AssuranceParams = AssuranceParams(), carry: tuple = (), cleaned: bool = False
 ) -> DataFrame:
     """Cleaned returns with their time position ``t_month``; the sorted rows are written.
 
-    Keeps INDEXED_COLUMNS and the columns named in ``carry``.
+    Keeps INDEXED_COLUMNS and the columns named in ``carry``. With ``cleaned``
+    the rows of ``raw`` have been cleaned already.
     """
-    return time_index(clean_returns(raw, params), path=f"{folder}/indexed", keep=(*INDEXED_COLUMNS, *carry))
+    return time_index(raw if cleaned else clean_returns(raw, params), path=f"{folder}/indexed", keep=(*INDEXED_COLUMNS, *carry))
 
 
-def nls_model(indexed: DataFrame, folder: Optional[str] = None, min_points: int = 3) -> DataFrame:
+def nls_model(
+    indexed: DataFrame, folder: Optional[str] = None, min_points: int = 3, time: str = "t_month"
+) -> DataFrame:
     """Exponential least-squares model per unit (one row per unit, covariance included)."""
     model = fit_exponential(
-        fit_points(indexed), units=unit_list(indexed), min_points=min_points,
+        fit_points(indexed, time), units=unit_list(indexed), min_points=min_points,
         folder=f"{folder}/decline-fit" if folder else None,
     )
     return write_and_read(model, f"{folder}/model") if folder else model
@@ -63,13 +66,15 @@ class AssuranceTables:
     """
 
     def __init__(self, raw: DataFrame, folder: str, params: AssuranceParams, as_of: Optional[Column],
-                 carry: tuple):
+                 carry: tuple, cleaned: bool):
         self.folder = folder
         self.params = params
         self.stamp = as_of if as_of is not None else F.current_timestamp()
-        self.indexed = indexed_returns(raw, folder, params, carry)
-        self.model = nls_model(self.indexed, folder, params.min_fit_points)
-        self.recon = reconcile(self.indexed, self.model, carry=carry)
+        self.indexed = indexed_returns(raw, folder, params, carry, cleaned)
+        if params.time_axis == "t_calendar":
+            self.indexed = calendar_time_index(self.indexed)
+        self.model = nls_model(self.indexed, folder, params.min_fit_points, params.time_axis)
+        self.recon = reconcile(self.indexed, self.model, carry, params.time_axis)
 
     @cached_property
     def audited(self) -> DataFrame:
@@ -104,9 +109,13 @@ def assurance_tables(
     params: AssuranceParams = AssuranceParams(),
     as_of: Optional[Column] = None,
     carry: tuple = (),
+    cleaned: bool = False,
 ) -> AssuranceTables:
-    """The pipeline for every unit; model, fiscal table, flag log and summary as they are used."""
-    return AssuranceTables(raw, folder, params, as_of, carry)
+    """The pipeline for every unit; model, fiscal table, flag log and summary as they are used.
+
+    With ``cleaned`` the rows of ``raw`` have been cleaned already.
+    """
+    return AssuranceTables(raw, folder, params, as_of, carry, cleaned)
 
 
 def assurance_summary(tables: AssuranceTables) -> DataFrame:

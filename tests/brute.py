@@ -80,7 +80,7 @@ def fiscal(ix: pd.DataFrame, model: dict, price: float) -> pd.DataFrame:
                 pct = None
             else:
                 pct = var / forecast * 100 if forecast > 0 else 0.0
-            if forecast is None or actual is None:
+            if forecast is None or (actual is None and not r.is_shut_in):
                 exposure = None
             else:
                 exposure = 0.0 if r.is_shut_in else var * price
