@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from typing import Optional
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prodassure.operators.reconcile import exposure
+from prodassure.operators.cleaning import clean_returns, filter_unit
+from prodassure.operators.governance import run_severity
+from prodassure.operators.reconcile import FISCAL_COLUMNS, exposure
 from prodassure.operators.regimes import FACTOR, WINDOW, decline_regimes
 from prodassure.operators.repair import repaired_returns
+from prodassure.operators.summary import price_sensitivity, scenario_prices
 from prodassure.params import DEFAULT_PRICE_GBP, DEFAULT_THRESHOLD_PCT, AssuranceParams
 from prodassure.plans.pipeline import AssuranceTables, assurance_tables, indexed_returns, run_folder
+from prodassure.sources.csv_returns import read_returns_csv
 from prodassure.sources.tables import read_returns
 from prodassure.sources.workspace import write_and_read
 
@@ -63,3 +69,25 @@ def unit_decline_regimes(spark: SparkSession, data_dir: str, factor: float = FAC
     folder = run_folder(spark, "unit-decline-regimes")
     indexed = indexed_returns(read_returns(spark, data_dir), folder)
     return decline_regimes(indexed, folder, lambda df, name: write_and_read(df, f"{folder}/{name}"), factor, window)
+
+
+def unit_run_from_csv(
+    spark: SparkSession, path: str, name: Optional[str], price: float = DEFAULT_PRICE_GBP, threshold: float = DEFAULT_THRESHOLD_PCT
+) -> DataFrame:
+    """The whole run for one named unit straight from the CSV files at ``path``.
+
+    Returns the unit's monthly fiscal rows, each with its flag's id and
+    severity if it has one. The name matches regardless of case and outer
+    white space; a null or empty one keeps every unit, an unknown one gives no
+    rows. The fiscal summary, the flag log and the revenue at risk under the
+    default prices are written.
+    """
+    folder = run_folder(spark, "unit-run-from-csv")
+    rows = filter_unit(clean_returns(read_returns_csv(spark, path)), name)
+    tables = assurance_tables(rows, folder, AssuranceParams(price_per_boe=price, threshold_pct=threshold), cleaned=True)
+    write_and_read(tables.summary, f"{folder}/summary")
+    write_and_read(price_sensitivity(tables.recon, tables.model, scenario_prices(spark, None, None)), f"{folder}/price_sweep")
+    severity = run_severity(F.col("run_length"), F.col("variance_pct"))
+    return tables.audited.select(
+        *[c for c in FISCAL_COLUMNS if c != "price_per_barrel_gbp"], F.when(F.col("is_breach"), F.col("breach_seq")).alias("flag_id"),
+        F.when(F.col("is_breach"), severity).alias("severity"))
