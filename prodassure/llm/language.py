@@ -29,7 +29,9 @@ UNDETERMINED = "und"
 # Share of its main language below which a filtered document counts as having none.
 MIN_SCORE = 0.5
 
-_NOT_LETTERS = re.compile(r"[^\w\n]+|[\d_]+")
+# Fractions, superscripts, Roman and circled numbers: they count as word characters, but are no letters.
+_OTHER_NUMBERS = "".join(c for c in map(chr, range(0x80, 0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_NOT_LETTERS = re.compile(rf"[^\w\n]+|[\d_{_OTHER_NUMBERS}]+")
 
 
 def trigrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:

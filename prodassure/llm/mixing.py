@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from prodassure.llm.texts import read_documents
+from prodassure.llm.texts import carried, read_documents
 from prodassure.operators.sizing import broadcast_if_small
 from prodassure.sources.workspace import new_run_folder, write_and_read
 
@@ -165,5 +165,10 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_sampled(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The documents sampled for the mix, with the columns of ``docs``."""
-    return sampled(docs, seed).where("mix_kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The documents sampled for the mix, with the columns of ``docs``, whatever their names.
+
+    Null and empty texts have one token each and can be sampled; repeated rows share their fate.
+    """
+    whole = [F.col(f"`{c}`").alias(f"carried_{i}") for i, c in enumerate(docs.columns)]
+    rows = docs.select("doc_id", "text", "source", "lang", *whole)
+    return sampled(rows, seed).where("mix_kept").select(*carried(docs.columns))

@@ -97,6 +97,10 @@ def test_mixing_odd_documents(odd_documents, no_documents):
     assert mixing.sampled(odd_documents).count() == odd_documents.count()
     assert mixing.keep_sampled(odd_documents).columns == odd_documents.columns
     assert mixing.keep_sampled(no_documents).count() == 0
+    clashing = odd_documents.withColumnsRenamed({"score": "mix_tokens", "node": "cell_topic"})
+    kept = mixing.keep_sampled(clashing)
+    assert kept.columns == clashing.columns
+    assert {row["cell_topic"] for row in kept.collect()} <= {"kept", None}
 
 
 def test_top_k_against_brute_force(spark):
