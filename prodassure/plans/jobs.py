@@ -10,6 +10,7 @@ also exists as a plain function of DataFrames in ``prodassure.operators``.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from prodassure.functions.formatting import (
 from prodassure.operators import quality
 from prodassure.operators.cleaning import (
     CLEAN_COLUMNS,
+    accepted_returns,
     clean_returns,
     filter_unit,
     parse_report_month as parse_month_op,
@@ -147,9 +149,10 @@ def calendar_time_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw returns failing validation, with all their reasons; the table is written."""
-    out = run_folder(spark, "quarantine")
-    return write_and_read(quarantine_reasons(read_returns(spark, data_dir)), f"{out}/quarantine")
+    """Raw returns failing validation, with all their reasons; they are written, and so are the accepted ones, unchanged."""
+    raw, out = read_returns(spark, data_dir), run_folder(spark, "quarantine")
+    write_and_read(accepted_returns(raw), f"{out}/accepted")
+    return write_and_read(quarantine_reasons(raw), f"{out}/quarantine")
 
 
 # --- data quality -------------------------------------------------------------
@@ -642,10 +645,14 @@ def hyperbolic_decline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_hyperbolic(fit_points(ix), unit_list(ix), folder=f"{folder}/hyperbolic")
 
 
-def upsert_latest_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all returns into the current-return table (one row per unit and month)."""
-    table = LatestReturnsTable(f"{run_folder(spark, 'latest-returns')}/table")
-    table.merge(_clean(spark, data_dir), batch_id=0)
+def upsert_latest_returns(spark: SparkSession, data_dir: str, table_path: Optional[str] = None) -> DataFrame:
+    """Merge all returns into the current-return table (one row per unit and month).
+
+    ``table_path`` holds the table from one run to the next; by default each run starts a new one.
+    """
+    table = LatestReturnsTable(table_path or f"{run_folder(spark, 'latest-returns')}/table")
+    version = table.table.committed_version(spark)
+    table.merge(_clean(spark, data_dir), batch_id=0 if version is None else version + 1)
     return table.read(spark)
 
 
