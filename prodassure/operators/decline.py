@@ -15,9 +15,9 @@ The search starts at the log-linear warm start and walks downhill: one round
 evaluates ``g`` at small steps on both sides to bracket the first sign
 change, later rounds evaluate a grid inside the bracket, and the root is
 interpolated in the final bracket. Every round is one distributed
-aggregation over all fit points of all units: each point adds its terms for
-its unit's candidates, partial aggregation collapses them map-side, and only
-(unit, candidate) sums are shuffled. A unit with a huge number of points is
+aggregation over all fit points of all units: each batch of points is summed
+for its units' candidates at once, so that no row exists per point and
+candidate, and only (unit, candidate) sums are shuffled. A unit with a huge number of points is
 therefore spread over every task instead of landing in one. The per-unit
 search state is a small table, checkpointed every round.
 """
@@ -104,23 +104,42 @@ def initial_estimates(points: DataFrame, min_points: int = MIN_FIT_POINTS) -> Da
     )
 
 
-def _evaluate(points: DataFrame, state: DataFrame, small: bool) -> DataFrame:
-    """g and its derivative at every candidate decline of every unit in ``state``.
+# Products of points and candidate declines that a task holds at once.
+BATCH_PRODUCTS = 2_000_000
+_SUMS = ("a", "b", "c", "dd", "bb", "cc")
 
-    ``points``: (uid, s, q) with s the position shifted to start at 0.
-    ``state``: one row per unit with ``uid``, ``cands`` and any further
-    columns, which are carried through. Returns those rows with ``ev``, an
-    array of (i, d, g, gp) in candidate order. ``small``: the state was
-    counted and may be broadcast.
-    """
-    cands = state.select("uid", "cands")
-    ex = points.join(F.broadcast(cands) if small else cands, "uid").select(
-        "uid", "s", "q", F.posexplode("cands").alias("i", "d")
-    )
+
+def _batch_sums(frames: Iterator[pd.DataFrame], candidates: dict[int, np.ndarray]) -> Iterator[pd.DataFrame]:
+    """Sums of a batch's points for every candidate of their units: one row per unit and candidate, however many points."""
+    for frame in frames:
+        for uid, unit in frame.groupby("uid"):
+            d, sums = candidates[uid], 0.0
+            step = max(1, BATCH_PRODUCTS // max(1, len(d)))
+            for start in range(0, len(unit), step):
+                s, q = (unit[name].to_numpy(float)[start : start + step] for name in ("s", "q"))
+                e = np.exp(-np.outer(d, s))
+                by_rate, by_square = e @ np.stack([q, s * q, s * s * q], 1), (e * e) @ np.stack([s, np.ones_like(s), s * s], 1)
+                sums = sums + np.stack(
+                    [by_rate[:, 0], by_square[:, 0], by_rate[:, 1], by_square[:, 1], by_square[:, 2], by_rate[:, 2]], 1)
+            yield pd.DataFrame(sums, columns=list(_SUMS)).assign(uid=uid, i=np.arange(len(d)), d=d)
+
+
+def _candidate_sums(points: DataFrame, state: DataFrame) -> DataFrame:
+    """The sums for all candidates of a ``state`` small enough to travel with the tasks; points are never multiplied."""
+    candidates = {row["uid"]: np.array(row["cands"], float) for row in state.select("uid", "cands").collect()}
+    asked = points.join(F.broadcast(state.select("uid")), "uid", "left_semi").select("uid", "s", "q")
+    schema = ", ".join(f"{name} double" for name in _SUMS) + ", uid long, i int, d double"
+    parts = asked.mapInPandas(lambda frames: _batch_sums(frames, candidates), schema)
+    return parts.groupBy("uid", "i", "d").agg(*[F.sum(name).alias(name) for name in _SUMS])
+
+
+def _exploded_sums(points: DataFrame, state: DataFrame) -> DataFrame:
+    """The same sums by a join, for more large units than a task can know of."""
+    ex = points.join(state.select("uid", "cands"), "uid").select("uid", "s", "q", F.posexplode("cands").alias("i", "d"))
     # Each exponential is computed once per (point, candidate) before summing.
     ex = ex.withColumn("e", F.exp(-F.col("d") * F.col("s"))).withColumn("se", F.col("s") * F.col("e"))
     e, se = F.col("e"), F.col("se")
-    sums = ex.groupBy("uid", "i", "d").agg(
+    return ex.groupBy("uid", "i", "d").agg(
         F.sum(F.col("q") * e).alias("a"),
         F.sum(se * e).alias("b"),
         F.sum(F.col("q") * se).alias("c"),
@@ -128,6 +147,18 @@ def _evaluate(points: DataFrame, state: DataFrame, small: bool) -> DataFrame:
         F.sum(F.col("s") * se * e).alias("bb"),
         F.sum(F.col("s") * F.col("q") * se).alias("cc"),
     )
+
+
+def _evaluate(points: DataFrame, state: DataFrame, small: bool) -> DataFrame:
+    """g and its derivative at every candidate decline of every unit in ``state``.
+
+    ``points``: (uid, s, q) with s the position shifted to start at 0.
+    ``state``: one row per unit with ``uid``, ``cands`` and any further
+    columns, which are carried through. Returns those rows with ``ev``, an
+    array of (i, d, g, gp) in candidate order. ``small``: the state was
+    counted and may be broadcast.
+    """
+    sums = _candidate_sums(points, state) if small else _exploded_sums(points, state)
     # a = sum q e, b = sum s e^2, c = sum s q e, dd = sum e^2, bb = sum s^2 e^2, cc = sum s^2 q e
     a, b, c, dd, bb, cc = (F.col(n) for n in ("a", "b", "c", "dd", "bb", "cc"))
     g = a * b - c * dd

@@ -28,3 +28,15 @@ def test_batches_split_units(batch):
     streamed = pd.concat(list(_fit_sorted_partition(iter(pieces), 3))).set_index("unit_key")
     assert sorted(streamed.index) == sorted(whole.index)
     pd.testing.assert_frame_equal(streamed.loc[whole.index], whole)
+
+
+def test_sums_of_candidates_match_with_and_without_a_join(spark):
+    from prodassure.operators.decline import _candidate_sums, _exploded_sums
+
+    points = spark.range(3000).selectExpr("id % 2 as uid", "cast(id div 2 as double) as s", "exp(-0.001 * id) + id % 3 as q")
+    state = spark.createDataFrame([(0, [0.1, 0.01, 0.0]), (1, [0.5])], "uid long, cands array<double>")
+    columns = ["uid", "i", "d", "a", "b", "c", "dd", "bb", "cc"]
+    one, other = (sorted(map(tuple, sums(points, state).select(columns).collect())) for sums in (_candidate_sums, _exploded_sums))
+    assert len(one) == 4
+    for row, expected in zip(one, other):
+        assert row == pytest.approx(expected, rel=1e-9)
