@@ -37,7 +37,7 @@ def indexed_returns(
     Keeps INDEXED_COLUMNS and the columns named in ``carry``. With ``cleaned``
     the rows of ``raw`` have been cleaned already.
     """
-    return time_index(raw if cleaned else clean_returns(raw, params), path=f"{folder}/indexed", keep=(*INDEXED_COLUMNS, *carry))
+    return time_index(raw if cleaned else clean_returns(raw, params), path=f"{folder}/indexed", keep=tuple(dict.fromkeys((*INDEXED_COLUMNS, *carry))))
 
 
 def nls_model(
