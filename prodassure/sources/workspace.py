@@ -45,9 +45,3 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to a new ``path`` and return the written table."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
