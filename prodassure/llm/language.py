@@ -29,15 +29,16 @@ UNDETERMINED = "und"
 # Share of its main language below which a filtered document counts as having none.
 MIN_SCORE = 0.5
 
-# Fractions, superscripts, Roman and circled numbers: they count as word characters, but are no letters.
-_OTHER_NUMBERS = "".join(c for c in map(chr, range(0x80, 0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-_NOT_LETTERS = re.compile(rf"[^\w\n]+|[\d_{_OTHER_NUMBERS}]+")
+_NOT_LETTERS = re.compile(r"[^\w\n]+|[\d_]+")
+# Fractions, superscripts, Roman and circled numbers, by code point: the pattern takes them for word characters, but they are no letters.
+_OTHER_NUMBERS = np.array([c.isalnum() and not c.isalpha() for c in map(chr, range(0x20000))])
 
 
 def trigrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Trigram bucket and word position of every letter; word edges count as a character."""
     letters = _NOT_LETTERS.sub("", "\n".join(words).lower())
-    codes = np.frombuffer(f"\n{letters}\n".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    codes = np.frombuffer(f"\n{letters}\n".encode("utf-32-le", "surrogatepass"), np.uint32)
+    codes = codes[~_OTHER_NUMBERS[np.minimum(codes, len(_OTHER_NUMBERS) - 1)]].astype(np.uint64)
     before, here, after = codes[:-2], codes[1:-1], codes[2:]
     hashed = (before * np.uint64(0x9E3779B1) + here * np.uint64(0x85EBCA77) + after * np.uint64(0xC2B2AE3D)) >> np.uint64(7)
     edge = here == 10
