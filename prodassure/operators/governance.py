@@ -58,15 +58,19 @@ def severity_by_magnitude(pct: Column) -> Column:
     )
 
 
-def month_status(recon: DataFrame, threshold: float) -> DataFrame:
-    """'shut_in', 'flagged' or 'normal' per month; null for a producing month without variance."""
+def status_of_month(threshold: float) -> Column:
+    """'shut_in', 'flagged' or 'normal'; null for a producing month without variance."""
     a = F.abs(F.col("variance_pct"))
-    status = (
+    return (
         F.when(F.col("is_shut_in"), F.lit("shut_in"))
         .when(a > F.lit(float(threshold)), F.lit("flagged"))
         .when(a <= F.lit(float(threshold)), F.lit("normal"))
     )
-    return recon.select("unit_key", "t_month", "report_month", status.alias("status"))
+
+
+def month_status(recon: DataFrame, threshold: float) -> DataFrame:
+    """The status of every reconciled month."""
+    return recon.select("unit_key", "t_month", "report_month", status_of_month(threshold).alias("status"))
 
 
 def breach_run_lengths(fiscal: DataFrame, threshold: float, keys=("unit_key",)) -> DataFrame:

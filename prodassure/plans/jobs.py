@@ -76,6 +76,7 @@ from prodassure.params import AssuranceParams, DEFAULT_PRICE_GBP, DEFAULT_THRESH
 from prodassure.plans.browser import browser_assurance
 from prodassure.plans.browser import net_revenue_at_risk as net_revenue_op
 from prodassure.plans.pipeline import (
+    AssuranceTables,
     assurance_summary,
     assurance_tables,
     indexed_returns,
@@ -391,7 +392,11 @@ def governance_report(
     spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD_PCT, price: float = DEFAULT_PRICE_GBP
 ) -> DataFrame:
     """The flag log as report text; ``threshold`` in percent, ``price`` in GBP per barrel of oil equivalent."""
-    flags = _tables(spark, data_dir, "governance-report", threshold=threshold, price=price).flags
+    return flag_texts(_tables(spark, data_dir, "governance-report", threshold=threshold, price=price).flags)
+
+
+def flag_texts(flags: DataFrame) -> DataFrame:
+    """The flag log as text for readers."""
     return flags.select(
         "unit_key",
         "flag_id",
@@ -565,7 +570,11 @@ def sensitivity_report(spark: SparkSession, data_dir: str, scenario_set: str = "
 
 def kpi_report(spark: SparkSession, data_dir: str, price: float = DEFAULT_PRICE_GBP,
                threshold: float = DEFAULT_THRESHOLD_PCT) -> DataFrame:
-    t = _tables(spark, data_dir, "kpi-report", price=price, threshold=threshold)
+    return headline_cards(_tables(spark, data_dir, "kpi-report", price=price, threshold=threshold))
+
+
+def headline_cards(t: AssuranceTables) -> DataFrame:
+    """The headline figures of every unit in a run, as text."""
     counts = flag_counts_op(unit_list(t.indexed), t.flags)
     s = t.summary.join(counts, "unit_key")
     x = F.col("total_revenue_at_risk_gbp")

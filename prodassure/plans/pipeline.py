@@ -58,23 +58,21 @@ def loglinear_model(indexed: DataFrame, min_points: int = 3) -> DataFrame:
 class AssuranceTables:
     """The tables of one assurance run, each built (and written where reused) on first use.
 
-    ``indexed`` (cleaned returns with time positions) and ``model`` are
-    written when the run starts; the reconciliation is a lazy join on them;
+    ``indexed`` (cleaned returns with time positions) and ``model`` are written
+    tables, of this run or an earlier one; the reconciliation is a lazy join on them;
     the monthly fiscal table and the flag log are written the first time a
     caller asks for them, so a report that needs only the reconciliation
     does not pay for the audit.
     """
 
-    def __init__(self, raw: DataFrame, folder: str, params: AssuranceParams, as_of: Optional[Column],
-                 carry: tuple, cleaned: bool):
+    def __init__(self, indexed: DataFrame, model: DataFrame, folder: str, params: AssuranceParams,
+                 as_of: Optional[Column] = None, carry: tuple = ()):
         self.folder = folder
         self.params = params
         self.stamp = as_of if as_of is not None else F.current_timestamp()
-        self.indexed = indexed_returns(raw, folder, params, carry, cleaned)
-        if params.time_axis == "t_calendar":
-            self.indexed = calendar_time_index(self.indexed)
-        self.model = nls_model(self.indexed, folder, params.min_fit_points, params.time_axis)
-        self.recon = reconcile(self.indexed, self.model, carry, params.time_axis)
+        self.indexed = indexed
+        self.model = model
+        self.recon = reconcile(indexed, model, carry, params.time_axis)
 
     @cached_property
     def audited(self) -> DataFrame:
@@ -115,7 +113,11 @@ def assurance_tables(
 
     With ``cleaned`` the rows of ``raw`` have been cleaned already.
     """
-    return AssuranceTables(raw, folder, params, as_of, carry, cleaned)
+    indexed = indexed_returns(raw, folder, params, carry, cleaned)
+    if params.time_axis == "t_calendar":
+        indexed = calendar_time_index(indexed)
+    model = nls_model(indexed, folder, params.min_fit_points, params.time_axis)
+    return AssuranceTables(indexed, model, folder, params, as_of, carry)
 
 
 def assurance_summary(tables: AssuranceTables) -> DataFrame:

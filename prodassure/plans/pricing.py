@@ -57,6 +57,24 @@ def economic_limit(spark: SparkSession, data_dir: str, price: float = DEFAULT_PR
         left_after.alias("months_left_after_drop"), output_between(qi, di, history, left_after).alias("remaining_boe_after_drop"))
 
 
+def oil_and_gas(indexed: DataFrame) -> DataFrame:
+    """Two rows for each dated return, its oil and its gas, as ``stream`` and ``boe``.
+
+    ``key`` holds the stream and the unit's key, since a fit knows one key column.
+    """
+    stream = lambda name: F.struct(F.lit(name).alias("stream"), F.col(f"{name}_boe").alias("boe"))
+    streams = indexed.where("report_month is not null").select(
+        "unit_key", "report_month", "t_month", "is_shut_in", F.explode(F.array(stream("oil"), stream("gas"))).alias("s")).select("*", "s.*").drop("s")
+    return streams.withColumn("key", F.concat_ws(" ", "stream", "unit_key"))
+
+
+def oil_and_gas_model(keyed: DataFrame, folder: str) -> DataFrame:
+    """The curve of every stream that can be fitted, by ``key``; all in one pass, written."""
+    points = keyed.where("boe > 0").select(F.col("key").alias("unit_key"), F.col("t_month").cast("double").alias("t"), F.col("boe").alias("q"))
+    return write_and_read(fitted(fit_exponential(points, with_covariance=False, folder=f"{folder}/fit")).select(
+        F.col("unit_key").alias("key"), "qi", "di"), f"{folder}/model")
+
+
 def gas_price_exposure(spark: SparkSession, data_dir: str, therms_per_boe: float = THERMS_PER_BOE) -> DataFrame:
     """Each unit's oil gap priced at the month's oil price and its gas gap at the month's gas price.
 
@@ -64,15 +82,8 @@ def gas_price_exposure(spark: SparkSession, data_dir: str, therms_per_boe: float
     that are not shut in count, and a month without a price adds nothing.
     """
     folder = run_folder(spark, "gas-price-exposure")
-    indexed = indexed_returns(read_returns(spark, data_dir), folder, carry=("oil_boe", "gas_boe")).where("report_month is not null")
-    stream = lambda name: F.struct(F.lit(name).alias("stream"), F.col(f"{name}_boe").alias("boe"))
-    streams = indexed.select(
-        "unit_key", "report_month", "t_month", "is_shut_in", F.explode(F.array(stream("oil"), stream("gas"))).alias("s")).select("*", "s.*").drop("s")
-    # The fit knows one key column: the stream and the unit's key.
-    keyed = streams.withColumn("key", F.concat_ws(" ", "stream", "unit_key"))
-    points = keyed.where("boe > 0").select(F.col("key").alias("unit_key"), F.col("t_month").cast("double").alias("t"), F.col("boe").alias("q"))
-    model = write_and_read(fitted(fit_exponential(points, with_covariance=False, folder=f"{folder}/fit")).select(
-        F.col("unit_key").alias("key"), "qi", "di"), f"{folder}/model")
+    keyed = oil_and_gas(indexed_returns(read_returns(spark, data_dir), folder, carry=("oil_boe", "gas_boe")))
+    model = oil_and_gas_model(keyed, folder)
 
     latest = read_table(spark, data_dir, COMMODITY_PRICES).groupBy("price_month").agg(
         F.max_by(F.struct("oil_price_gbp_per_bbl", "gas_price_p_per_therm"), "published_at").alias("p"))
