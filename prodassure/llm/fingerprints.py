@@ -1,9 +1,9 @@
 """Document fingerprints by winnowing, in DataFrame functions only.
 
-Hashes of all runs of GRAM_WORDS words are taken; of every WINDOW consecutive
+Every run of GRAM characters has a rolling hash; of every WINDOW consecutive
 hashes the smallest is kept with its position, the rightmost one among equals.
-Two texts that share GRAM_WORDS + WINDOW - 1 words in a row therefore share a
-fingerprint entry.
+Two texts that share GRAM + WINDOW - 1 characters in a row therefore share a
+fingerprint entry, whatever language or spacing they are written in.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from prodassure.llm.texts import read_documents
 
-GRAM_WORDS = 4
-WINDOW = 4
-# Longer words count as several, so that text written without spaces has positions too.
-WORD = r"\S{1,16}"
+GRAM = 16
+WINDOW = 32
 # Low bits of an entry: its position counted down, so that the smaller entry is the one further right.
 PLACES = 2**31
+# Windows of a text worked on at once, which bounds the memory of very long texts.
+SEGMENT = 2**16
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -28,31 +28,70 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def entries(text: Column) -> Column:
-    """The winnowed entries of a text in order of position, each a hash and a position in one number."""
-    hashes = F.transform(F.regexp_extract_all(text, F.lit(f"({WORD})"), F.lit(1)), lambda word: F.xxhash64(word))
+def _grams(text: Column, start: Column) -> Column:
+    """One entry for each gram of a text whose first character has position ``start``.
 
-    def grams(words: Column) -> Column:
-        # A text shorter than a gram is one gram; the hash skips the words it lacks.
-        last = F.greatest(F.size(words) - GRAM_WORDS, F.lit(0))
-        at = lambda i: F.shiftrightunsigned(F.xxhash64(*[F.get(words, i + k) for k in range(GRAM_WORDS)]), 32)
-        return F.transform(F.sequence(F.lit(0), last), lambda i: at(i) * PLACES + (PLACES - 1 - i))
+    The hash rolls: four characters are hashed at every position, and a gram
+    of 16 is put together from its four quarters, which it shares with the
+    grams around it.
+    """
+    later = lambda all_, i, step: [F.get(all_, i + step * n) for n in (1, 2, 3)]
+    quarters = _let(F.split(text, ""), lambda all_: F.transform(all_, lambda x, i: F.xxhash64(x, *later(all_, i, 1))))
+
+    def entry(x: Column, i: Column, rest: list[Column]) -> Column:
+        for one in rest:
+            x = F.shiftleft(x, 7).bitwiseXOR(one)
+        return F.shiftleft(F.shiftrightunsigned(x, 32), 31).bitwiseOR((F.lit(PLACES - 1) - start - i).cast("bigint"))
+
+    every = _let(quarters, lambda all_: F.transform(all_, lambda x, i: entry(x, i, later(all_, i, GRAM // 4))))
+    return F.slice(every, F.lit(1), F.length(text) - (GRAM - 1))
+
+
+def _least(grams: Column) -> Column:
+    """The smallest entry of each window; of all grams where they fill no window."""
+    found = grams
+    for steps in ((1, 2, 3), (4, 8, 12), (16,)):  # least of 4, of 16, of 32 = WINDOW
+        found = _let(found, lambda all_: F.transform(all_, lambda x, i: F.least(x, *[F.get(all_, i + step) for step in steps])))
+    return _let(found, lambda all_: F.slice(all_, F.lit(1), F.greatest(F.size(all_) - (WINDOW - 1), F.lit(1))))
+
+
+def entries(text: Column, start: Column | None = None) -> Column:
+    """The winnowed entries of a text in order of position, each a hash and a position in one number.
 
-    def least(values: Column, step: int) -> Column:
-        return _let(values, lambda all_: F.transform(all_, lambda x, i: F.least(x, F.get(all_, i + step))))
+    With ``start``, those of the windows from that position on. A text
+    shorter than a gram is one gram; an empty text has no entries.
+    """
+    first = F.lit(0) if start is None else start
+    last = F.greatest(F.length(text) - (GRAM + WINDOW - 1), first)
+
+    def segment(at: Column) -> Column:
+        piece = F.substring(text, at + 1, F.lit(SEGMENT + GRAM + WINDOW - 2))
+        whole = F.when(F.length(piece) < GRAM, F.rpad(piece, GRAM, "\0")).otherwise(piece)
+        return _let(whole, lambda characters: _least(_grams(characters, at)))
+
+    parts = F.transform(F.sequence(first, last, F.lit(SEGMENT)), segment)
+    return F.when(F.length(text) > 0, F.array_distinct(F.flatten(parts))).otherwise(F.array().cast("array<bigint>"))
+
+
+def entries_after_edit(before: Column, text: Column, same: Column) -> Column:
+    """The entries of ``text``, whose first ``same`` characters are those of a text with the entries ``before``.
+
+    Entries that only windows within these characters can have chosen are
+    taken over; the others are found anew.
+    """
+    last = same - GRAM  # the last gram that is the same
+    kept = F.filter(before, lambda entry: _position(entry) <= last - (WINDOW - 1))
+    return F.array_distinct(F.concat(kept, entries(text, F.greatest(last - (2 * WINDOW - 3), F.lit(0)))))
 
-    def winnow(all_: Column) -> Column:
-        spans = least(least(all_, 1), 2)  # least of 2, then of 4 = WINDOW
-        return F.array_distinct(F.slice(spans, F.lit(1), F.greatest(F.size(all_) - (WINDOW - 1), F.lit(1))))
 
-    none = F.array().cast("array<bigint>")
-    return _let(hashes, lambda words: F.when(F.size(words) > 0, _let(grams(words), winnow)).otherwise(none))
+def _position(entry: Column) -> Column:
+    return PLACES - 1 - entry % PLACES
 
 
 def printed(fingerprint: Column) -> Column:
-    """Entries as text: hash and word position, ``hash@position`` joined by commas."""
+    """Entries as text: hash and position, ``hash@position`` joined by commas."""
     return F.array_join(F.transform(fingerprint, lambda x: F.concat(
-        F.hex(F.shiftright(x, 31)), F.lit("@"), (PLACES - 1 - x % PLACES).cast("string"))), ",")
+        F.hex(F.shiftright(x, 31)), F.lit("@"), _position(x).cast("string"))), ",")
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -104,9 +143,10 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
                       lambda rows: rows.withColumn("entries", entries(F.col("text"))))
     n = F.length("text")
     quarter = F.floor(n / 4).cast("int")
-    edited = pairs.select("doc_id", "entries", "next_entries", n.cast("long").alias("n_chars"), F.concat(
+    edited = pairs.select("doc_id", "entries", "next_entries", n.cast("long").alias("n_chars"), (n - quarter).alias("same"), F.concat(
         F.substring(F.col("text"), F.lit(1), n - quarter), F.substring(F.col("next_text"), F.lit(1), quarter)).alias("edited"))
-    both = edited.select("*", F.sha2("edited", 256).alias("edited_sha256"), entries(F.col("edited")).alias("edited_entries"))
+    both = edited.select("*", F.sha2("edited", 256).alias("edited_sha256"), entries_after_edit(
+        F.col("entries"), F.col("edited"), F.col("same")).alias("edited_entries"))
     return both.select(
         "doc_id", "n_chars", "edited_sha256", printed(F.col("entries")).alias("fingerprint"),
         printed(F.col("edited_entries")).alias("edited_fingerprint"),
