@@ -12,6 +12,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ BREAKS = frozenset(
     "nav ol p pre section table td th title tr ul".split())
 _NAME = re.compile(r"/?[A-Za-z][A-Za-z0-9]*")
 _CHARSET = re.compile(r"charset=\"?([\w-]+)", re.I)
+_GZIP = b"\x1f\x8b"
+_CHUNK_SIZE = re.compile(rb"[0-9A-Fa-f]{1,15}")
 DERIVED = (
     "record_id string, warc_type string, refers_to string, target_uri string, warc_date string, source_digest string, "
     "block_digest string, content_length long, warc_headers string, content string"
@@ -64,34 +67,95 @@ def digest(content: bytes) -> str:
     return f"sha1:{base64.b32encode(hashlib.sha1(content).digest()).decode()}"
 
 
-def _fields(block: str) -> dict[str, str]:
-    """Header fields by lower-case name; of repeated ones the first counts."""
-    fields: dict[str, str] = {}
+def header_fields(block: str) -> list[tuple[str, str]]:
+    """All header fields in order, repeated ones included; a folded value is joined to one line."""
+    fields: list[tuple[str, str]] = []
     for line in block.split("\r\n")[1:]:
         name, colon, value = line.partition(":")
-        if colon:
-            fields.setdefault(name.strip().lower(), value.strip())
+        if line[:1] in (" ", "\t") and fields:
+            fields[-1] = (fields[-1][0], f"{fields[-1][1]} {line.strip()}".strip())
+        elif colon:
+            fields.append((name.strip(), value.strip()))
     return fields
 
 
+def _values(fields: list[tuple[str, str]], name: str) -> list[str]:
+    return [value for field, value in fields if field.lower() == name]
+
+
+def _first(fields: list[tuple[str, str]], name: str) -> str:
+    return next(iter(_values(fields, name)), "")
+
+
+def _dechunked(payload: bytes) -> bytes:
+    """The data of a chunked body; what is no chunk ends it."""
+    data, at = [], 0
+    while at < len(payload):
+        end = payload.find(b"\r\n", at)
+        size = payload[at:end].partition(b";")[0].strip() if end >= 0 else b""
+        if not _CHUNK_SIZE.fullmatch(size) or int(size, 16) == 0:
+            break
+        data.append(payload[end + 2 : end + 2 + int(size, 16)])
+        at = end + 2 + int(size, 16) + 2
+    return b"".join(data)
+
+
+def _inflated(payload: bytes, coding: str) -> bytes:
+    """Unpacked gzip members or deflate data, as far as a truncated payload goes; raises zlib.error on other bytes."""
+    data = []
+    while payload:
+        raw = coding == "deflate" and (payload[0] & 15 != 8 or int.from_bytes(payload[:2], "big") % 31)
+        unpack = zlib.decompressobj(-zlib.MAX_WBITS if raw else zlib.MAX_WBITS | 32)
+        data.append(unpack.decompress(payload))
+        payload = unpack.unused_data if unpack.unused_data[:2] == _GZIP else b""
+    return b"".join(data)
+
+
+def decoded_payload(payload: bytes, fields: list[tuple[str, str]]) -> bytes | None:
+    """The payload without its transfer and content codings; None where one of them is unknown or broken.
+
+    Crawlers often store the unpacked payload under its old headers, so data
+    that is not chunked or packed, whatever its headers say, is taken as it is.
+    """
+    codings = lambda name: [coding.strip().lower() for value in _values(fields, name) for coding in value.split(",")]
+    if "chunked" in codings("transfer-encoding") and _CHUNK_SIZE.fullmatch(payload.partition(b"\r\n")[0].partition(b";")[0].strip()):
+        payload = _dechunked(payload)
+    for coding in reversed(codings("content-encoding")):
+        if coding in ("", "identity"):
+            continue
+        if coding not in ("gzip", "x-gzip", "deflate"):
+            return None
+        if payload.lstrip()[:1] == b"<" if coding == "deflate" else payload[:2] != _GZIP:
+            continue  # stored unpacked
+        try:
+            payload = _inflated(payload, coding)
+        except zlib.error:
+            return None
+    return payload
+
+
 def derive(record: bytes | None) -> list[dict]:
     """The metadata and the conversion record of one response record."""
     head, parted, block = (record or b"").partition(b"\r\n\r\n")
-    source = _fields(head.decode("utf-8", "replace"))
+    source_fields = header_fields(head.decode("utf-8", "replace"))
+    source = {name.lower(): value for name, value in reversed(source_fields)}
     if not parted or source.get("warc-type") != "response" or not source.get("warc-record-id"):
         return []
-    if source.get("content-length", "").isdigit():
+    if source.get("content-length", "").isdecimal():
         block = block[: int(source["content-length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
     http_text = http.decode("iso-8859-1")
-    http_fields = _fields(http_text)
-    charset = _CHARSET.search(http_fields.get("content-type", ""))
+    http_fields = header_fields(http_text)
+    charset = _CHARSET.search(_first(http_fields, "content-type"))
+    plain = decoded_payload(payload, http_fields)
     try:
-        page = payload.decode(charset[1] if charset else "utf-8", "replace")
+        page = (plain or b"").decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
-        page = payload.decode("utf-8", "replace")
+        page = (plain or b"").decode("utf-8", "replace")
     response, source_digest = source["warc-record-id"], source.get("warc-payload-digest") or digest(payload)
-    about = json.dumps({"status": http_text.split("\r\n")[0], "headers": http_fields}, ensure_ascii=False, sort_keys=True)
+    about = json.dumps({
+        "status": http_text.split("\r\n")[0], "headers": http_fields, "warc_headers": source_fields, "decoded": plain is not None,
+    }, ensure_ascii=False)
     rows = []
     for kind, mime, content in (("metadata", "application/json", about), ("conversion", "text/plain; charset=utf-8", page_text(page))):
         body = content.encode("utf-8", "replace")
@@ -115,6 +179,10 @@ def derivatives(responses: DataFrame) -> DataFrame:
     """Two rows for each response in column ``record``, a whole WARC record: its metadata and its text.
 
     ``warc_headers``, an empty line and ``content`` make up the new record.
+    The metadata hold all HTTP and WARC header fields of the response as pairs
+    in their order. Chunked, gzip and deflate payloads are unpacked for the
+    text; with a coding that cannot be undone the text is empty and the
+    metadata say ``"decoded": false``.
     Ids follow from the response's id, so a repeated run gives the same
     records. A null record, one without an id and one that is no response
     have no derivatives.
