@@ -5,22 +5,25 @@ The rate is linear in the model, so for given (di, b) the best ``qi`` is
 error is ``sum(q^2) - sum(q*f)^2 / sum(f*f)``. The search over (log di, b) is
 coarse-to-fine: a grid over the whole box, then rounds of a 5 x 5 grid
 around the best point with halving steps. As in the exponential fit, each
-round is one distributed aggregation over all fit points of all units, so a
-unit with many points is spread over all tasks. Units of bounded size run
-the same search vectorised in NumPy inside one task.
+round is one distributed aggregation over all fit points of all units: each
+task sums its points for all candidates of their units, so that a unit with many
+points is spread over all tasks and no row exists per point and candidate. Units of
+bounded size run the same search vectorised in NumPy inside one task.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from typing import Optional
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prodassure.operators.decline import python_tasks
+from prodassure.operators.decline import BATCH_PRODUCTS, python_tasks, spread_points
 from prodassure.operators.sizing import fits_broadcast
 from prodassure.operators.unit_batches import per_unit_rows, whole_unit_frames
 from prodassure.params import MIN_FIT_POINTS
@@ -50,21 +53,43 @@ def _cands_grid(l0: Column, b0: Column, dl: Column, db: Column, n_l: int, n_b: i
     )
 
 
-def _best(points: DataFrame, state: DataFrame, small: bool) -> DataFrame:
-    """Best candidate per unit: (uid, l, b) minimising the squared error."""
-    cands = state.select("uid", "cands")
-    ex = points.join(F.broadcast(cands) if small else cands, "uid").select(
-        "uid", "t", "q", F.posexplode("cands").alias("i", "c")
-    )
+def _batch_sums(frames: Iterator[pd.DataFrame], candidates: dict[int, np.ndarray]) -> Iterator[pd.DataFrame]:
+    """A task's sums of q*f and f*f for every candidate of its points' units: one row per unit and candidate."""
+    sums: dict[int, np.ndarray] = {}
+    for frame in frames:
+        for uid, unit in frame.groupby("uid"):
+            found = _rate_sums(unit["t"].to_numpy(float), unit["q"].to_numpy(float), candidates[uid])
+            sums[uid] = sums.get(uid, 0.0) + found
+    for uid, (qf, ff) in sums.items():
+        l, b = candidates[uid].T
+        yield pd.DataFrame({"uid": uid, "i": np.arange(len(l)), "l": l, "b": b, "qf": qf, "ff": ff})
+
+
+def _candidate_sums(points: DataFrame, state: DataFrame) -> DataFrame:
+    """The sums for all candidates of a ``state`` small enough to travel with the tasks; points are never multiplied."""
+    candidates = {row["uid"]: np.array(row["cands"], float) for row in state.select("uid", "cands").collect()}
+    parts = points.select("uid", "t", "q").mapInPandas(
+        lambda frames: _batch_sums(frames, candidates), "uid long, i int, l double, b double, qf double, ff double")
+    return parts.groupBy("uid", "i", "l", "b").agg(F.sum("qf").alias("qf"), F.sum("ff").alias("ff"))
+
+
+def _exploded_sums(points: DataFrame, state: DataFrame) -> DataFrame:
+    """The same sums by a join, for more large units than a task can know of."""
+    ex = points.join(state.select("uid", "cands"), "uid").select("uid", "t", "q", F.posexplode("cands").alias("i", "c"))
     di = F.pow(F.lit(10.0), F.col("c.l"))
     f = F.pow(F.lit(1.0) + F.col("c.b") * di * F.col("t"), -F.lit(1.0) / F.col("c.b"))
-    ex = ex.withColumn("f", f)
-    sums = ex.groupBy("uid", "i").agg(
-        F.first("c").alias("c"), F.sum(F.col("q") * F.col("f")).alias("qf"), F.sum(F.col("f") * F.col("f")).alias("ff")
+    ex = ex.select("uid", "i", "c.l", "c.b", "q", f.alias("f"))
+    return ex.groupBy("uid", "i", "l", "b").agg(
+        F.sum(F.col("q") * F.col("f")).alias("qf"), F.sum(F.col("f") * F.col("f")).alias("ff")
     )
+
+
+def _best(points: DataFrame, state: DataFrame, small: bool) -> DataFrame:
+    """Best candidate per unit: (uid, l, b) minimising the squared error."""
+    sums = _candidate_sums(points, state) if small else _exploded_sums(points, state)
     score = -(F.col("qf") * F.col("qf")) / F.col("ff")
-    best = sums.groupBy("uid").agg(F.min_by("c", score).alias("c"))
-    return best.select("uid", F.col("c.l").alias("l"), F.col("c.b").alias("b"))
+    best = sums.groupBy("uid").agg(F.min_by(F.struct("l", "b"), score).alias("c"))
+    return best.select("uid", "c.l", "c.b")
 
 
 # Per-unit fits run in Python workers that need not have this package installed.
@@ -83,12 +108,20 @@ def _grid_points(l0: float, b0: float, dl: float, db: float, n_l: int, n_b: int)
     return np.array([(x, y) for x in ls for y in bs])
 
 
-def _best_local(t: np.ndarray, q: np.ndarray, cands: np.ndarray) -> tuple[float, float]:
-    di = 10.0 ** cands[:, 0]
+def _rate_sums(t: np.ndarray, q: np.ndarray, cands: np.ndarray) -> np.ndarray:
+    """Sums of q*f and of f*f over one unit's points for every candidate (log di, b)."""
     b = cands[:, 1]
-    f = (1.0 + np.outer(t, b * di)) ** (-1.0 / b)
-    qf = (q[:, None] * f).sum(axis=0)
-    ff = (f * f).sum(axis=0)
+    slope, power = b * 10.0 ** cands[:, 0], -1.0 / b
+    sums = np.zeros((2, len(cands)))
+    step = max(1, BATCH_PRODUCTS // len(cands))
+    for start in range(0, len(t), step):
+        f = np.exp(np.log(1.0 + np.outer(slope, t[start : start + step])) * power[:, None])
+        sums += f @ q[start : start + step], np.einsum("ij,ij->i", f, f)
+    return sums
+
+
+def _best_local(t: np.ndarray, q: np.ndarray, cands: np.ndarray) -> tuple[float, float]:
+    qf, ff = _rate_sums(t, q, cands)
     i = int(np.argmin(-(qf * qf) / ff))
     return float(cands[i, 0]), float(cands[i, 1])
 
@@ -180,7 +213,7 @@ def fit_hyperbolic_distributed(
     ids = write_and_read(ids, f"{folder}/ids")
     small = fits_broadcast(ids)
     pts = points.join(F.broadcast(ids) if small else ids, "unit_key").select("uid", "t", "q")
-    pts = write_and_read(pts, f"{folder}/points")
+    pts = write_and_read(spread_points(pts), f"{folder}/points")
 
     dl = (LOG_DI_MAX - LOG_DI_MIN) / (COARSE_LOG_DI - 1)
     db = (B_MAX - B_MIN) / (COARSE_B - 1)
