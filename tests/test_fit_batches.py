@@ -40,3 +40,16 @@ def test_sums_of_candidates_match_with_and_without_a_join(spark):
     assert len(one) == 4
     for row, expected in zip(one, other):
         assert row == pytest.approx(expected, rel=1e-9)
+
+
+@pytest.mark.parametrize("batch", [1, 3, 7, 1000])
+def test_tables_never_split_a_unit(batch):
+    import pyarrow as pa
+
+    from prodassure.operators.unit_batches import unit_starts, whole_unit_tables
+
+    rows = pa.RecordBatch.from_pandas(_points(batch), preserve_index=False)
+    tables = list(whole_unit_tables((rows.slice(i, batch) for i in range(0, rows.num_rows, batch)), rows=10))
+    assert pa.concat_tables(tables).equals(pa.Table.from_batches([rows]))
+    units = [table["unit_key"][int(at)].as_py() for table in tables for at in unit_starts(table["unit_key"])]
+    assert units == [f"U{u}" for u in range(6)]
