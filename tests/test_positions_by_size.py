@@ -47,3 +47,13 @@ def test_rounding_by_scaling_equals_rounding_by_text(spark):
     for decimals in (0, 1, 2):
         text = fixed(F.col("v"), decimals).cast("double").cast("string")
         assert df.where(~round_exact(F.col("v"), decimals).cast("string").eqNullSafe(text)).count() == 0
+
+
+def test_given_sizes_decide_only_how_keys_are_cut(spark, scratch):
+    df = spark.createDataFrame(ROWS, "k string, month int, id long")
+    order = [F.asc("month"), F.asc("id")]
+    counted = positions_by_size(df, "k", order, F.col("month"), "at", f"{scratch}/counted", whole_key_rows=10)
+    sizes = spark.createDataFrame([("SMALL", 11), ("BIG", 1)], "k string, count long")
+    given = positions_by_size(df, "k", order, F.col("month"), "at", f"{scratch}/given", whole_key_rows=10, sizes=sizes)
+    assert sorted(map(str, given.collect())) == sorted(map(str, counted.collect()))
+    assert given.count() == len(ROWS)
